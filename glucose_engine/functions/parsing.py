@@ -78,27 +78,24 @@ def bad_number(col: Column | str, parsed: Column) -> Column:
     return s.isNotNull() & (s != "") & parsed.isNull()
 
 
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
+def _part(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).cast("int")
 
 
 def parse_dayfirst(col: Column | str) -> Column:
     """Device time text ``dd-MM-yyyy HH:mm[:ss]`` as timestamp_ntz; anything else is null.
 
     Impossible dates (31-02-2025, a month-first date with day above 12) are null;
-    a month-first date whose day is at most 12 reads as the swapped date.
+    a month-first date whose day is at most 12 reads as the swapped date.  The
+    shape is checked once; the fields then sit at fixed positions.
     """
     s = strip(col)
-    sec = _group(s, _DAYFIRST, 7)
+    seconds = F.when(F.length(s) == 19, F.substring(s, 18, 2)).otherwise(F.lit("0"))
     ts = F.try_make_timestamp_ntz(
-        _group(s, _DAYFIRST, 3).cast("int"),
-        _group(s, _DAYFIRST, 2).cast("int"),
-        _group(s, _DAYFIRST, 1).cast("int"),
-        _group(s, _DAYFIRST, 4).cast("int"),
-        _group(s, _DAYFIRST, 5).cast("int"),
-        F.when(sec == "", F.lit(0)).otherwise(sec.cast("int")).cast("decimal(16,6)"),
+        _part(s, 7, 4), _part(s, 4, 2), _part(s, 1, 2), _part(s, 12, 2), _part(s, 15, 2),
+        seconds.cast("decimal(16,6)"),
     )
-    return F.when(s.rlike(_DAYFIRST), ts)
+    return F.when(s.rlike(_DAYFIRST) & (seconds.cast("int") < 60), ts)
 
 
 def parse_iso_local(col: Column | str) -> Column:
@@ -108,32 +105,20 @@ def parse_iso_local(col: Column | str) -> Column:
     place of ``T``, or a date alone meaning midnight.  The text is taken as sent.
     """
     s = _c(col)
-    hh = _group(s, _ISO_LOCAL, 5)
-    mi = _group(s, _ISO_LOCAL, 6)
-    ss = _group(s, _ISO_LOCAL, 8)
-    frac = _group(s, _ISO_LOCAL, 10)
-    seconds = F.when(ss == "", F.lit("0")).otherwise(ss)
-    seconds = F.when(frac == "", seconds).otherwise(F.concat(seconds, F.lit("."), frac))
+    n = F.length(s)
+    hh = F.when(n >= 16, _part(s, 12, 2)).otherwise(F.lit(0))
+    mi = F.when(n >= 16, _part(s, 15, 2)).otherwise(F.lit(0))
+    seconds = F.when(n >= 19, F.substring(s, 18, n - 17)).otherwise(F.lit("0"))
     ts = F.try_make_timestamp_ntz(
-        _group(s, _ISO_LOCAL, 1).cast("int"),
-        _group(s, _ISO_LOCAL, 2).cast("int"),
-        _group(s, _ISO_LOCAL, 3).cast("int"),
-        F.when(hh == "", F.lit(0)).otherwise(hh.cast("int")),
-        F.when(mi == "", F.lit(0)).otherwise(mi.cast("int")),
-        seconds.cast("decimal(16,6)"),
+        _part(s, 1, 4), _part(s, 6, 2), _part(s, 9, 2), hh, mi, seconds.cast("decimal(16,6)")
     )
-    return F.when(s.rlike(_ISO_LOCAL), ts)
+    return F.when(s.rlike(_ISO_LOCAL) & (seconds.cast("decimal(16,6)") < 60), ts)
 
 
 def parse_iso_date(col: Column | str) -> Column:
     """Stripped ``yyyy-MM-dd`` text as a date; impossible dates such as 31.02 are null."""
     s = strip(col)
     midnight = F.try_make_timestamp_ntz(
-        _group(s, _ISO_DATE, 1).cast("int"),
-        _group(s, _ISO_DATE, 2).cast("int"),
-        _group(s, _ISO_DATE, 3).cast("int"),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0).cast("decimal(16,6)"),
+        _part(s, 1, 4), _part(s, 6, 2), _part(s, 9, 2), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)")
     )
     return F.when(s.rlike(_ISO_DATE), midnight.cast("date"))

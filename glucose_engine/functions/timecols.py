@@ -34,7 +34,7 @@ def epoch_seconds(col: Column | str) -> Column:
 
 def from_epoch_micros(col: Column) -> Column:
     """Inverse of :func:`epoch_micros`."""
-    return F.timestampadd("MICROSECOND", col, ntz(_EPOCH))
+    return F.timestamp_add("MICROSECOND", col, ntz(_EPOCH))
 
 
 def floor_to_minutes(col: Column | str, minutes: int) -> Column:

@@ -455,11 +455,12 @@ def recent_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_last_positive_carbs(users: DataFrame, meals: DataFrame) -> DataFrame:
     """Carbs of each account's latest meal with carbs above 0 (ts, then id); 0.0 without one."""
-    last = (
-        meals.where(F.col("carbs") > 0)
-        .groupBy("user_id")
-        .agg(F.max_by("carbs", F.struct("ts", "meal_id")).alias("carbs"))
-    )
+    last = latest_n(
+        meals.where(F.col("carbs") > 0).select("user_id", "ts", "meal_id", "carbs"),
+        ["user_id"],
+        newest_first(row_id="meal_id"),
+        1,
+    ).select("user_id", "carbs")
     return users.select("user_id").join(last, "user_id", "left").select(
         "user_id", F.coalesce(F.col("carbs"), F.lit(0.0)).alias("current_carbs")
     )
