@@ -47,7 +47,7 @@ def number_rows(
     before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
     inner = Window.partitionBy(*keys, b).orderBy(*order)
-    numbered = with_b.withColumn("__rn", F.row_number().over(inner))
+    numbered = with_b.withColumn("__inner_rn", F.row_number().over(inner))
     return numbered.join(offsets, [*keys, b]).withColumn(
-        out_col, (F.col("__offset") + F.col("__rn")).cast("int")
-    ).drop(b, "__rn", "__offset")
+        out_col, (F.col("__offset") + F.col("__inner_rn")).cast("int")
+    ).drop(b, "__inner_rn", "__offset")
