@@ -28,15 +28,18 @@ def workspace_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Jobs write intermediate tables and model artefacts below it, so that lineage
-    is cut on shared storage that survives the loss of an executor.
+    is cut on shared storage that survives the loss of an executor.  It is the
+    context's checkpoint folder when one is set, else ``spark.checkpoint.dir``.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = None
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        path = current.get()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
-        )
+        raise RuntimeError("no checkpoint folder is set; name a shared folder in spark.checkpoint.dir")
     return path.rstrip("/")
 
 

@@ -23,10 +23,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ge-ckpt-"))
+    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ge-ckpt-"))
     yield session
 
 
