@@ -54,7 +54,7 @@ def build_patient_weight(parsed: DataFrame) -> DataFrame:
 
 PATIENT_WEIGHT_SQL = """
 SELECT patient_id,
-       arg_min(CASE WHEN regexp_matches(trim(weight), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+       arg_min_null(CASE WHEN regexp_matches(trim(weight), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
                     THEN TRY_CAST(trim(weight) AS DOUBLE) END, event_id) AS weight
 FROM device_events WHERE patient_id IS NOT NULL GROUP BY patient_id
 """

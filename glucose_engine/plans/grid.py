@@ -234,41 +234,54 @@ def build_device_grid(
     ).where(F.col("is_slot") == 1)
     v0, v1, i0, i1 = F.col("__v0"), F.col("__v1"), F.col("__i0"), F.col("__i1")
     between = v0 + (v1 - v0) * (F.col("slot") - i0).cast("double") / (i1 - i0).cast("double")
-    g = g.withColumn(
-        "glucose",
+    glucose = (
         F.when(F.col("g_set").isNotNull(), F.col("g_set"))
         .when(i0.isNotNull() & i1.isNotNull(), between)
         .when(i0.isNotNull(), v0)
-        .otherwise(v1),
-    ).withColumn("is_interpolated", F.col("g_set").isNull()).withColumn("ts", G.slot_time("slot", step))
+        .otherwise(v1)
+    )
 
     def per(minutes: int) -> int:
         return minutes // step
 
+    # features are added in a few wide selects (chained withColumn re-analyses the plan each time)
+    cols = [
+        "patient_id", "slot", "weight", "g_set",
+        glucose.alias("glucose"),
+        F.col("g_set").isNull().alias("is_interpolated"),
+        G.slot_time("slot", step).alias("ts"),
+    ]
     if "events" in parts:
-        for name, minutes in CARB_WINDOWS.items():
-            g = g.withColumn(name, G.trailing("ev_carbs", per(minutes)))
-        for name, minutes in BOLUS_WINDOWS.items():
-            g = g.withColumn(name, G.trailing("ev_bolus", per(minutes)))
-        g = g.withColumn("exercise_1h", G.trailing("ev_ex_minutes", per(EXERCISE_MINUTES)))
-        g = g.withColumn("exercise_intensity_mean_1h", G.trailing("ev_ex_intensity", per(EXERCISE_MINUTES), F.avg))
+        cols += [G.trailing("ev_carbs", per(m)).alias(n) for n, m in CARB_WINDOWS.items()]
+        cols += [G.trailing("ev_bolus", per(m)).alias(n) for n, m in BOLUS_WINDOWS.items()]
+        cols += [
+            G.trailing("ev_ex_minutes", per(EXERCISE_MINUTES)).alias("exercise_1h"),
+            G.trailing("ev_ex_intensity", per(EXERCISE_MINUTES), F.avg).alias("exercise_intensity_mean_1h"),
+            G.trailing("__steps0", per(STEPS_MINUTES)).cast("double").alias("steps_30min"),
+        ]
         g = g.withColumn("__steps0", F.coalesce(F.col("ev_steps"), F.lit(0.0)))
-        g = g.withColumn("steps_30min", G.trailing("__steps0", per(STEPS_MINUTES)).cast("double"))
     if "basal" in parts:
-        g = g.withColumn("basal_rate", G.carry_forward("ev_basal"))
-        g = g.withColumn("temp_basal_active", F.when(F.col("__temp"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        g = g.withColumn(
-            "basal_effective", F.when(F.col("temp_basal_active") == 1.0, F.lit(0.0)).otherwise(F.col("basal_rate"))
-        )
+        temp = F.when(F.col("__temp"), F.lit(1.0)).otherwise(F.lit(0.0))
+        rate = G.carry_forward("ev_basal")
+        cols += [
+            rate.alias("basal_rate"),
+            temp.alias("temp_basal_active"),
+            F.when(F.col("__temp"), F.lit(0.0)).otherwise(rate).alias("basal_effective"),
+        ]
     if "sleep" in parts:
-        g = g.withColumn("is_sleep", F.when(F.col("__asleep"), F.lit(1)).otherwise(F.lit(0)).cast("int"))
+        cols.append(F.when(F.col("__asleep"), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("is_sleep"))
+    g = g.select(*cols)
     if "labels" in parts:
         g = g.withColumn("glucose_future", G.shifted("glucose", horizon_steps))
-        g = g.withColumn("minute_of_day", timecols.minute_of_day("ts"))
-        g = g.withColumn("time_sin", timecols.time_sin("ts")).withColumn("time_cos", timecols.time_cos("ts"))
-        g = g.withColumn("hypo_risk_30m", labels.hypo_flag("glucose_future"))
-        g = g.withColumn("hyper_risk_30m", labels.hyper_flag("glucose_future"))
-        g = g.withColumn("risk_class_30m", labels.risk_class("glucose_future"))
+        g = g.select(
+            "*",
+            timecols.minute_of_day("ts").alias("minute_of_day"),
+            timecols.time_sin("ts").alias("time_sin"),
+            timecols.time_cos("ts").alias("time_cos"),
+            labels.hypo_flag("glucose_future").alias("hypo_risk_30m"),
+            labels.hyper_flag("glucose_future").alias("hyper_risk_30m"),
+            labels.risk_class("glucose_future").alias("risk_class_30m"),
+        )
     return g
 
 
