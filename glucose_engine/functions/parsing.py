@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, Unicode-aware, as Python's str.strip() removes it.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space removed at both ends of form and export text (ASCII and Unicode spaces).
+_SPACES = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -38,8 +41,12 @@ def _c(col: Column | str) -> Column:
 
 
 def strip(col: Column | str) -> Column:
-    """Text without leading and trailing white space; null stays null."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    """Text without leading and trailing white space; null stays null.
+
+    A character-set trim (no regular expression), covering ASCII white space and
+    the Unicode space characters Python's str.strip() also removes.
+    """
+    return F.btrim(_c(col), F.lit(_SPACES))
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -43,6 +43,18 @@ def read_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "device_events")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores (one small file).
+
+    Large exports already arrive in many splits and pass through unchanged, so
+    the text parsing never runs in a single task.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
+
+
 def parse_device_events(raw: DataFrame) -> DataFrame:
     """Typed events: rows without a patient dropped, times parsed day first, payloads as doubles.
 
@@ -50,7 +62,7 @@ def parse_device_events(raw: DataFrame) -> DataFrame:
     ``tbegin``.  Repeated rows are kept.
     """
     parsed = {c: parse_dayfirst(c) for c in TIME_COLUMNS}
-    return raw.where(F.col("patient_id").isNotNull()).select(
+    return spread(raw).where(F.col("patient_id").isNotNull()).select(
         "event_id",
         "patient_id",
         "category",
