@@ -572,10 +572,33 @@ def write_measurement_workbooks(rows: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .partitionBy("user_id")
         .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def read_measurement_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Read the per-user workbook files back (quoted text may span lines)."""
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return raw.select(
+        F.col("user_id").cast("long"),
+        F.col("row_no").cast("int"),
+        "datetime",
+        F.col("glucose").cast("double"),
+        F.coalesce("drug", F.lit("")).alias("drug"),
+        F.coalesce("note", F.lit("")).alias("note"),
+    )
+
+
 # ---------------------------------------------------------------- accounts
 
 
