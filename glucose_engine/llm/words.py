@@ -42,7 +42,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 class Slice:
     """Rows ``first`` to ``last`` of a column of texts, and their words.
 
-    ``data`` holds the lower-cased bytes, ``offsets`` the bounds of each text in it.
+    ``data`` holds the lower-cased bytes, ``offsets`` the bounds of each text in it
+    and ``inside`` tells which of these belong to words.
     Word i covers data[start[i]:end[i]] and has hash ``code[i]``; the words of
     row r are those from ``bound[r]`` to ``bound[r + 1]``.
     """
@@ -51,6 +52,7 @@ class Slice:
     last: int
     data: np.ndarray
     offsets: np.ndarray
+    inside: np.ndarray
     start: np.ndarray
     end: np.ndarray
     code: np.ndarray
@@ -102,7 +104,7 @@ def word_slices(column: pa.Array) -> Iterator[Slice]:
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
         code = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
-        yield Slice(first, last, data, offsets, start, end, code, np.searchsorted(start, offsets))
+        yield Slice(first, last, data, offsets, inside[1:-1], start, end, code, np.searchsorted(start, offsets))
 
 
 def grams(code: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
