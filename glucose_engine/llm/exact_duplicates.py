@@ -67,7 +67,7 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
     repeats of one row collapse where they are read.
     """
     key = fresh_name(documents, "row_key")
-    identity = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), digest)
+    identity = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), digest)
     stay = duplicate_groups(documents).where("kept").select(identity(F.col("text_sha256")).alias(key))
     keyed = documents.withColumn(key, identity(F.sha2(normalised(F.col("text")).cast("binary"), 256)))
     return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -81,7 +81,7 @@ def shares(likelihood: np.ndarray, bound: np.ndarray) -> np.ndarray:
         return out
     begin, n = bound[full], n[full, None]
     text = np.repeat(np.arange(len(full)), n[:, 0])
-    sums = lambda x: np.add.reduceat(x, begin, axis=0)
+    sums = lambda x: np.add.reduceat(x, begin, axis=0)
 
     def fit(share: np.ndarray, steps: int) -> np.ndarray:
         for _ in range(steps):

@@ -62,7 +62,7 @@ class Vocabulary:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
             told = json.load(file)
         letters = byte_letters()
-        to_bytes = lambda token: bytes(letters[c] for c in token)
+        to_bytes = lambda token: bytes(letters[c] for c in token)
         special = {x["content"]: x["id"] for x in told["added_tokens"]}
         read = cls(
             {to_bytes(t): i for t, i in told["model"]["vocab"].items() if t not in special},
