@@ -38,6 +38,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hash`` gets the hash of any stretch of bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hash(sums: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Hashes of stretches of bytes; equal stretches have equal hashes."""
+    return mix((sums[start + length] - sums[start]) * _powers(_INVERSE, len(sums))[start])
+
+
 @dataclass
 class Slice:
     """Rows ``first`` to ``last`` of a column of texts, and their words.
@@ -101,9 +113,7 @@ def word_slices(column: pa.Array) -> Iterator[Slice]:
         opens[edge] = True
         closes[edge - 1] = True
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-        code = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
+        code = span_hash(prefix_sums(data), start, end - start)
         yield Slice(first, last, data, offsets, inside[1:-1], start, end, code, np.searchsorted(start, offsets))
 
 
