@@ -16,10 +16,9 @@ def _c(col: Column | str) -> Column:
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A timestamp_ntz literal."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal, made from text so that no time zone can shift it."""
+    text = value if isinstance(value, str) else value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def epoch_micros(col: Column | str) -> Column:

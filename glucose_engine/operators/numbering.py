@@ -49,5 +49,5 @@ def number_rows(
     inner = Window.partitionBy(*keys, b).orderBy(*order)
     numbered = with_b.withColumn("__inner_rn", F.row_number().over(inner))
     return numbered.join(offsets, [*keys, b]).withColumn(
-        out_col, (F.col("__offset") + F.col("__inner_rn")).cast("int")
+        out_col, (F.col("__offset") + F.col("__inner_rn")).cast("long")
     ).drop(b, "__inner_rn", "__offset")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glucose_engine import schemas
 from glucose_engine.functions.parsing import finite_number, parse_dayfirst, strip
+from glucose_engine.plans.reports import SKETCH_LG_ENTRIES
 from glucose_engine.sources.device import parse_device_events, read_device_events
 
 
@@ -24,22 +25,10 @@ def distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_distinct_patients(read_device_events(spark, data_dir))
 
 
-# Estimates below this are replaced by an exact count, which is then cheap.
-EXACT_BELOW = 2000
-
-
-def approx_distinct_patients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients: a HyperLogLog estimate, exact when the cohort is small.
-
-    The estimate is one scalar; only when it is small does a second, exact
-    aggregate run, and that one is then cheap.
-    """
-    raw = read_device_events(spark, data_dir).select("patient_id")
-    est = raw.agg(F.approx_count_distinct("patient_id", rsd).alias("n")).first()["n"]
-    if est < EXACT_BELOW:
-        exact = raw.where(F.col("patient_id").isNotNull()).distinct().agg(F.count(F.lit(1)).alias("n_patients"))
-        return exact.select(F.col("n_patients").cast("long").alias("n_patients"))
-    return raw.sparkSession.range(1).select(F.lit(int(est)).cast("long").alias("n_patients"))
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct patients: a theta sketch, which is exact until it is full and within 5% beyond."""
+    raw = read_device_events(spark, data_dir)
+    return raw.agg(F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", SKETCH_LG_ENTRIES)).alias("n_patients"))
 
 
 APPROX_DISTINCT_PATIENTS_SQL = """

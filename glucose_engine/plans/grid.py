@@ -21,6 +21,7 @@ from glucose_engine.functions import labels, timecols
 from glucose_engine.operators import grid as G
 from glucose_engine.settings import GRID_STEP_MINUTES, HORIZON_STEPS, job_dir
 from glucose_engine.sources.device import parse_device_events, read_device_events
+from glucose_engine.sources.tables import read_if_present
 
 ALL_PARTS = frozenset({"events", "basal", "sleep", "labels"})
 
@@ -342,7 +343,10 @@ def write_device_grid(grid: DataFrame, path: str) -> None:
 
 
 def grid_path(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "device_grid")
+    """Where the grid of the present export lies: new, grown or changed files give another folder."""
+    files = read_device_events(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()[0]
+    return job_dir(spark, data_dir, f"device_grid_{state or 0}")
 
 
 def device_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,12 +361,9 @@ def device_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_device_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid written by :func:`device_grid_build`, built first when it is not there yet."""
-    path = grid_path(spark, data_dir)
-    try:
-        return spark.read.parquet(path).select(*GRID_COLUMNS)
-    except Exception:
-        return device_grid_build(spark, data_dir)
+    """The grid written by :func:`device_grid_build`, built first when the present export has none yet."""
+    stored = read_if_present(spark, grid_path(spark, data_dir))
+    return device_grid_build(spark, data_dir) if stored is None else stored.select(*GRID_COLUMNS)
 
 
 def build_grid_coverage(grid: DataFrame) -> DataFrame:

@@ -494,7 +494,7 @@ def build_measurement_list(readings: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     )
     return numbered.select(
         "user_id",
-        "row_no",
+        F.col("row_no").cast("int").alias("row_no"),
         "reading_id",
         formatting.format_datetime("ts").alias("datetime"),
         "glucose",
@@ -621,28 +621,14 @@ def user_profile_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate counts
 
-# Estimates below this are replaced by an exact count, which is then cheap.
-EXACT_BELOW = 2000
-
+# Logarithm of a sketch's entries: it counts exactly while it holds fewer values.
+SKETCH_LG_ENTRIES = 14
 
-def build_approx_active_users(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users with a reading per day: a HyperLogLog estimate, exact on small days.
 
-    Days whose estimate is small are counted exactly through a semi-join on the
-    (few, date-bounded) small days; large days keep the estimate.
-    """
-    day = readings.select(F.to_date("ts").alias("day"), "user_id")
-    est = day.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("day")
-    exact = (
-        day.join(F.broadcast(small), "day", "left_semi")
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("users")
-    )
+def build_approx_active_users(readings: DataFrame) -> DataFrame:
+    """Distinct users with a reading per day: a theta sketch, exact on small days and within 5% on large ones."""
+    sketch = F.theta_sketch_agg("user_id", SKETCH_LG_ENTRIES)
+    return readings.groupBy(F.to_date("ts").alias("day")).agg(F.theta_sketch_estimate(sketch).alias("users"))
 
 
 APPROX_ACTIVE_USERS_SQL = """

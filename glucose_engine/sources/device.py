@@ -7,14 +7,12 @@ day-first times, one event time per row, finite numeric payloads.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucose_engine import schemas
 from glucose_engine.functions.parsing import finite_number, parse_dayfirst, strip
-from glucose_engine.sources.tables import read_table, table_path
+from glucose_engine.sources.tables import path_exists, read_table
 
 TIME_COLUMNS = ["ts", "ts_begin", "ts_end", "tbegin", "tend"]
 NUMBER_COLUMNS = ["value", "carbs", "bwz_carb_input", "intensity", "weight"]
@@ -22,7 +20,7 @@ NUMBER_COLUMNS = ["value", "carbs", "bwz_carb_input", "intensity", "weight"]
 
 def read_device_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV export with every column as text; ids become bigint."""
-    if not os.path.exists(path) and not path.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:", "dbfs:")):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"device export not found at {path}")
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return raw.select(
@@ -35,26 +33,11 @@ def read_device_export_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export of a data folder: ``device_events.csv`` when present, else the Parquet table."""
     csv_path = f"{data_dir.rstrip('/')}/device_events.csv"
-    if os.path.exists(csv_path):
+    if path_exists(spark, csv_path):
         return read_device_export_csv(spark, csv_path)
-    parquet = table_path(data_dir, "device_events")
-    if not os.path.exists(parquet) and not parquet.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:", "dbfs:")):
-        raise FileNotFoundError(f"device export not found in {data_dir}")
     return read_table(spark, data_dir, "device_events")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores (one small file).
-
-    Large exports already arrive in many splits and pass through unchanged, so
-    the text parsing never runs in a single task.
-    """
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
-    return df
-
-
 def parse_device_events(raw: DataFrame) -> DataFrame:
     """Typed events: rows without a patient dropped, times parsed day first, payloads as doubles.
 
@@ -62,7 +45,7 @@ def parse_device_events(raw: DataFrame) -> DataFrame:
     ``tbegin``.  Repeated rows are kept.
     """
     parsed = {c: parse_dayfirst(c) for c in TIME_COLUMNS}
-    return spread(raw).where(F.col("patient_id").isNotNull()).select(
+    return raw.where(F.col("patient_id").isNotNull()).select(
         "event_id",
         "patient_id",
         "category",

@@ -7,8 +7,7 @@ prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +18,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark finds for it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``; None if nothing was written there yet.  Other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared column types."""
     path = table_path(data_dir, name)
-    if not path.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:", "dbfs:")) and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"table {name!r} not found at {path}")
     df = spark.read.parquet(path)
     schema = schemas.TABLES.get(name)

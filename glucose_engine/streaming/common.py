@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucose_engine import schemas
+from glucose_engine.sources.tables import read_if_present
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over table ``name`` of ``source_dir``, files taken in name order.
 
     ``<name>.parquet`` may be one file (streamed from its folder with a name
-    filter) or a folder of part files, each becoming its own micro-batch.
+    filter) or a folder of part files.  ``max_files`` bounds the files of one
+    micro-batch; by default Spark decides.
     """
     schema = schemas.TABLES[name]
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
@@ -34,10 +38,8 @@ def batch_writer(path: str):
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    """All batches written below ``path``; None before the first one."""
+    return read_if_present(spark, path)
 
 
 def latest_version(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
