@@ -12,7 +12,6 @@ still mix different texts are refined once more, string by string.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,7 +67,7 @@ def chosen_suffixes(texts: DataFrame) -> DataFrame:
 
 
 def single_strings(texts: DataFrame) -> DataFrame:
-    """Every string of the runs listed in ``runs``, with its start and hash."""
+    """Every string of each text's ``runs``, with its start and hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
