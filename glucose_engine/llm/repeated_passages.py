@@ -6,8 +6,9 @@ sorted: of any 400-byte string the one that begins with its least 200-byte gram,
 hash.  Equal strings pick the same suffix, wherever they lie.
 
 Suffixes with the same gram share a bucket.  A bucket is refined by an identifier of all that
-its strings cover beyond the gram.  Where these agree, every string repeats.  Only buckets that
-still mix different texts are refined once more, string by string.
+its strings cover beyond the gram.  Where these agree, every string repeats.  Buckets that still mix
+different texts are refined by cells of a few neighbouring strings in the same way, and only cells
+that agree in what all their strings share, but not in the rest, string by string.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from glucose_engine.llm.words import byte_slices, mix, prefix_sums, span_hash
 
 LENGTH = 400
 GRAM = 200
+#: Strings that are refined together before single ones are.
+CELL = 16
 _PLACE_BITS = np.uint64(28)
 
 
@@ -40,7 +43,7 @@ def least_grams(codes: np.ndarray) -> np.ndarray:
 
 
 def chosen_suffixes(texts: DataFrame) -> DataFrame:
-    """Per text the runs of strings that picked the same suffix: first start, number, gram and identifier of all they cover."""
+    """Per text the runs of strings that picked the same suffix: first start, number, bytes from there to the gram, gram and identifier of all they cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,49 +63,91 @@ def chosen_suffixes(texts: DataFrame) -> DataFrame:
                 n = np.diff(np.append(begin, len(start)))
                 low = start[begin]
                 covered = mix(span_hash(sums, low, n - 1 + LENGTH) + n.astype(np.uint64))
-                columns = [ids[first:last][row[low]], (low - offsets[row[low]]).astype(np.int32), n.astype(np.int32), codes[place[low]].view(np.int64), covered.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["text_id", "low", "n", "gram", "covered"])
+                columns = [ids[first:last][row[low]], (low - offsets[row[low]]).astype(np.int32), n.astype(np.int32), (place[low] - low).astype(np.int32), codes[place[low]].view(np.int64), covered.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["text_id", "low", "n", "ahead", "gram", "covered"])
 
-    return texts.mapInArrow(run, "text_id long, low int, n int, gram long, covered long")
+    return texts.mapInArrow(run, "text_id long, low int, n int, ahead int, gram long, covered long")
 
 
-def single_strings(texts: DataFrame) -> DataFrame:
-    """Every string of each text's ``runs``, with its start and hash."""
+def string_cells(texts: DataFrame) -> DataFrame:
+    """The strings of each text's ``runs`` in cells of up to CELL neighbours.
+
+    Strings share a cell if the distances from their starts to the gram do when divided by CELL.
+    ``core`` identifies the bytes that all of them cover.  ``edge`` holds the CELL - 1 bytes
+    before the core and as many after it; string i of a cell is the core with bytes
+    ``shift + i`` to ``shift + i + CELL - 1`` of its edge.
+    """
+    side, fields = CELL - 1, "text_id long, low int, n int, gram long, core long, shift int, edge binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch.column(2).to_pylist()
+            ids = batch.column(0).to_numpy()
             for first, last, data, offsets in byte_slices(batch.column(1)):
-                sums = prefix_sums(data)
-                for i in range(first, last):
-                    own = runs[i]
-                    start = np.concatenate([np.arange(r["low"], r["low"] + r["n"]) for r in own])
-                    gram = np.repeat([r["gram"] for r in own], [r["n"] for r in own])
-                    code = span_hash(sums, start + offsets[i - first], LENGTH).view(np.int64)
-                    ids = np.full(len(start), batch.column(0)[i].as_py())
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, start.astype(np.int32), gram, code)], names=["text_id", "start", "gram", "code"])
-
-    return texts.mapInArrow(run, "text_id long, start int, gram long, code long")
+                own = batch.column(2).slice(first, last - first)
+                row = np.repeat(np.arange(last - first), own.value_lengths().to_numpy())
+                low, n, ahead, gram = (x.to_numpy() for x in own.flatten().flatten())
+                n_cells = ahead // CELL - (ahead - n + 1) // CELL + 1
+                r = np.repeat(np.arange(len(low)), n_cells)
+                nearest = (ahead[r] // CELL - (np.arange(len(r)) - np.repeat(np.cumsum(n_cells) - n_cells, n_cells))) * CELL
+                gram_at = offsets[row[r]] + low[r] + ahead[r]
+                start = gram_at - np.minimum(ahead[r], nearest + side)
+                end = gram_at - np.maximum(ahead[r] - n[r] + 1, nearest) + LENGTH
+                core = gram_at - nearest
+                edge = np.zeros((len(r), 2 * side), dtype=np.uint8)
+                for j in range(2 * side):
+                    at = core - side + j + (LENGTH - side if j >= side else 0)
+                    used = (at >= start) & (at < end)
+                    edge[used, j] = data[at[used]]
+                bounds = np.arange(len(r) + 1, dtype=np.int32) * np.int32(2 * side)
+                columns = [
+                    ids[first:last][row[r]],
+                    (start - offsets[row[r]]).astype(np.int32),
+                    (end - LENGTH - start + 1).astype(np.int32),
+                    gram[r],
+                    span_hash(prefix_sums(data), core, LENGTH - side).view(np.int64),
+                    (side - (core - start)).astype(np.int32),
+                ]
+                edges = pa.Array.from_buffers(pa.binary(), len(r), [None, pa.py_buffer(bounds), pa.py_buffer(edge)])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), edges], names=["text_id", "low", "n", "gram", "core", "shift", "edge"])
+
+    return texts.mapInArrow(run, fields)
+
+
+def refine(rows: DataFrame, bucket: list[str], content: list[str], place: list[str], label: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose content occurs again in their bucket, and one row of each content of buckets that mix several."""
+    kinds = rows.groupBy(*bucket, *content).agg(F.count(F.lit(1)).alias("same"), F.min(F.struct(*place)).alias("one"))
+    kinds = stage(kinds, label)
+    again = rows.join(kinds.where("same > 1").select(*bucket, *content), [*bucket, *content], "left_semi")
+    mixed = kinds.groupBy(*bucket).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(*bucket)
+    return again, kinds.join(mixed, bucket, "left_semi").select(*bucket, *content, "one.*")
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
-    """Rows (text_id, start, n): runs of n string starts in texts, all of which occur elsewhere too.
+    """Rows (text_id, low, n): runs of n string starts in texts, all of which occur elsewhere too.
 
     ``texts`` has text_id (equal for equal texts only) and text, with a row per document.
     """
+    found = ["text_id", "low", "n"]
     runs = stage(chosen_suffixes(texts), "suffixes")
-    refined = runs.groupBy("gram", "covered").agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("text_id", "low", "n")).alias("one"))
-    refined = stage(refined, "suffix-buckets")
-    whole = runs.join(refined.where("same > 1").select("gram", "covered"), ["gram", "covered"], "left_semi").select("text_id", "low", "n").distinct()
-    mixed = refined.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
-    # One run stands for all that cover the same.
-    open_runs = refined.join(mixed, "gram").groupBy("one.text_id").agg(F.collect_list(F.struct("one.low", "one.n", "gram")).alias("runs"))
-    strings = single_strings(texts.dropDuplicates(["text_id"]).join(open_runs, "text_id").select("text_id", "text", "runs"))
+    whole_runs, open_runs = refine(runs, ["gram"], ["covered"], [*found, "ahead"], "run-kinds")
+    open_runs = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("low", "n", "ahead", "gram")).alias("runs"))
+    long_texts = texts.where(F.octet_length("text") >= LENGTH).dropDuplicates(["text_id"])
+    cells = stage(string_cells(long_texts.join(open_runs, "text_id").select("text_id", "text", "runs")), "cells")
+    whole_cells, open_cells = refine(cells, ["gram", "core"], ["shift", "n", "edge"], ["text_id", "low"], "cell-kinds")
+    strings = open_cells.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
+        "text_id",
+        (F.col("low") + F.col("i")).alias("low"),
+        F.lit(1).alias("n"),
+        "gram",
+        "core",
+        (F.col("shift") + F.col("i")).alias("shift"),
+        F.expr(f"substring(edge, shift + i + 1, {CELL - 1})").alias("edge"),
+    )
     strings = stage(strings, "strings")
-    place = F.struct("text_id", "start")
-    again = strings.groupBy("gram", "code").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("gram", "code")
-    found = strings.join(again, ["gram", "code"], "left_semi").select("text_id", F.col("start").alias("low"), F.lit(1).alias("n"))
-    return whole.unionByName(found)
+    key = ["gram", "core", "shift", "edge"]
+    again = strings.groupBy(*key).agg(F.count(F.lit(1)).alias("same")).where("same > 1").select(*key)
+    single = strings.join(again, key, "left_semi").select(*found)
+    return whole_runs.select(*found).distinct().unionByName(whole_cells.select(*found)).unionByName(single)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
