@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucose_engine.models import store
+from glucose_engine.operators.splits import stratified_split
 from glucose_engine.plans.datasets import (
     CANONICAL_FEATURES,
     RISK_LABEL,
@@ -26,7 +27,6 @@ from glucose_engine.plans.datasets import (
     build_ordered_split_tags,
     build_risk_tabular_rows,
     build_sequence_feature_stats,
-    build_stratified_split_tags,
     export_path,
     risk_training_export,
     tagged_sequences,
@@ -35,6 +35,8 @@ from glucose_engine.plans.grid import stored_device_grid
 from glucose_engine.settings import job_dir
 
 CLASSES = [0, 1, 2]
+# Rows weigh by the inverse share of their class to this power: 0 ignores rare classes, 1 makes all classes equal.
+CLASS_BALANCE = 0.5
 
 
 def scaled_window(seq: Column, means: list[float], scales: list[float]) -> Column:
@@ -123,8 +125,12 @@ def risk_learner(features_col: str, label: str, depth: int, subsample: float, tr
 
 def _fit_classifier(train: DataFrame, features: list[str], label: str, depth: int, subsample: float):
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    data = assembler.transform(train.withColumn("__label", F.col(label).cast("double")))
-    return risk_learner("features", "__label", depth, subsample).fit(data)
+    counts = dict(train.groupBy(label).count().collect())
+    weight = F.lit(1.0)
+    for value, n in counts.items():
+        weight = F.when(F.col(label) == value, (sum(counts.values()) / n) ** CLASS_BALANCE).otherwise(weight)
+    data = assembler.transform(train.withColumn("__label", F.col(label).cast("double")).withColumn("__weight", weight))
+    return risk_learner("features", "__label", depth, subsample).setWeightCol("__weight").fit(data)
 
 
 def probabilities(model, df: DataFrame, features: list[str]) -> DataFrame:
@@ -192,17 +198,14 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
 def train_risk_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the scoring classifier on the exported 13-feature set; return the per-class report.
 
-    The CSV carries no keys, so the stratified split is drawn on the keyed
-    export rows and joined back by key before writing the tagged training set.
+    Training uses the rows of the CSV, split by their features as the keyed export rows are.
     """
-    keyed = risk_training_export(spark, data_dir)
+    risk_training_export(spark, data_dir)
     csv = read_training_csv(spark, export_path(spark, data_dir))
     if csv.limit(1).count() == 0:
         raise ValueError("empty risk training CSV")
-    tags = build_stratified_split_tags(keyed)
     tagged = _materialize(
-        keyed.join(tags.drop(RISK_LABEL), ["patient_id", "ts"]),
-        job_dir(spark, data_dir, "work", "risk_canonical_tagged"),
+        stratified_split(csv, RISK_LABEL, CANONICAL_FEATURES), job_dir(spark, data_dir, "work", "risk_canonical_tagged")
     )
     model = _fit_classifier(tagged.where(F.col("split") == "train"), CANONICAL_FEATURES, RISK_LABEL, 4, 0.9)
     folder = store.model_dir(store.models_root(spark, data_dir), store.RISK_CANONICAL)

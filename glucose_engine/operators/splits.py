@@ -39,11 +39,11 @@ def ordered_split(
 
 
 def stratified_split(
-    df: DataFrame, label: str, key: Sequence[str], test_fraction: float = 0.2, seed: int = 42
+    df: DataFrame, label: str, key: Sequence[str], test_fraction: float = 0.2, seed: int = 42, ties: Sequence[str] = ()
 ) -> DataFrame:
     """Seeded stratified split: ``ceil(test_fraction * n)`` test rows, each class giving floor or ceil of its share.
 
-    Rows of a class are ordered by a seeded hash of ``key``, so the choice does
+    Rows of a class are ordered by a seeded hash of ``key``, equal ones by ``ties``, so the choice does
     not depend on input order or partitioning; the first ``k_c`` of each class
     are test.  The per-class counts are a tiny table read on the driver.
     """
@@ -54,7 +54,7 @@ def stratified_split(
     numbered = number_rows(
         df.withColumn("__h", h),
         [label],
-        [F.col("__h").asc(), *[F.col(c).asc() for c in key]],
+        [F.col("__h").asc(), *[F.col(c).asc() for c in [*key, *ties]]],
         bucket=F.shiftright(F.col("__h"), 48),
         bucket_descending=False,
         out_col="__rn",

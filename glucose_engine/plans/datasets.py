@@ -47,14 +47,14 @@ def usable_rows(grid: DataFrame) -> DataFrame:
     return grid.where(F.col("glucose").isNotNull() & F.col("glucose_future").isNotNull())
 
 
-def build_forecast_sequences(grid: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
-    """For usable row i >= seq_len, the ``seq_len`` usable rows before it as a window, with row i's targets."""
+def build_forecast_sequences(grid: DataFrame, seq_len: int = SEQ_LEN, keep: tuple[str, ...] = ()) -> DataFrame:
+    """For usable row i >= seq_len, the ``seq_len`` usable rows before it as a window, with row i's targets and ``keep``."""
     feats = F.array(
         F.col("glucose").cast("double"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SEQ_FEATURES[1:]]
     )
     prev = _by_slot().rowsBetween(-seq_len, -1)
     rows = usable_rows(grid).select(
-        "patient_id", "ts", "glucose_future", "hypo_risk_30m", F.collect_list(feats).over(prev).alias("seq")
+        "patient_id", "ts", "glucose_future", "hypo_risk_30m", F.collect_list(feats).over(prev).alias("seq"), *keep
     )
     return rows.where(F.size("seq") == seq_len).select(
         "patient_id",
@@ -62,6 +62,7 @@ def build_forecast_sequences(grid: DataFrame, seq_len: int = SEQ_LEN) -> DataFra
         "seq",
         F.col("glucose_future").alias("target"),
         F.col("hypo_risk_30m").alias("target_hypo"),
+        *keep,
     )
 
 
@@ -164,9 +165,9 @@ def ordered_split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_stratified_split_tags(export_rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    return stratified_split(
-        export_rows.select("patient_id", "ts", RISK_LABEL), RISK_LABEL, ["patient_id", "ts"], test_fraction, seed
-    ).select("patient_id", "ts", RISK_LABEL, "split")
+    """Rows are drawn by their features, so that the exported file, which has no keys, is split in the same way."""
+    tagged = stratified_split(export_rows, RISK_LABEL, CANONICAL_FEATURES, test_fraction, seed, ties=["patient_id", "ts"])
+    return tagged.select("patient_id", "ts", RISK_LABEL, "split")
 
 
 def stratified_split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +175,9 @@ def stratified_split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_sequences(grid: DataFrame) -> DataFrame:
-    """Forecaster sequences with their ordered-split tag."""
+    """Forecaster sequences with their ordered-split tag, joined to single slots before windows are built."""
     tags = build_ordered_split_tags(grid).where(F.col("dataset") == "sequences").drop("dataset")
-    return build_forecast_sequences(grid).join(tags, ["patient_id", "ts"])
+    return build_forecast_sequences(grid.join(tags, ["patient_id", "ts"], "left"), keep=("split",))
 
 
 def build_sequence_feature_stats(train_sequences: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucose_engine.functions import formatting, labels
@@ -565,10 +565,11 @@ def measurement_workbook_export(
 
 
 def write_measurement_workbooks(rows: DataFrame, path: str) -> None:
-    """One CSV file per user with a header row, rows newest first."""
+    """One CSV file per user with a header row and four columns, rows newest first."""
     (
         rows.repartition("user_id")
         .sortWithinPartitions("user_id", "row_no")
+        .drop("row_no")
         .write.mode("overwrite")
         .partitionBy("user_id")
         .option("header", True)
@@ -580,7 +581,7 @@ def write_measurement_workbooks(rows: DataFrame, path: str) -> None:
 
 
 def read_measurement_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Read the per-user workbook files back (quoted text may span lines)."""
+    """Read the per-user workbook files back, rows numbered as they stand there (quoted text may span lines)."""
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -589,9 +590,10 @@ def read_measurement_workbooks(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return raw.select(
+    place = Window.partitionBy("user_id").orderBy("place")
+    return raw.withColumn("place", F.monotonically_increasing_id()).select(
         F.col("user_id").cast("long"),
-        F.col("row_no").cast("int"),
+        F.row_number().over(place).alias("row_no"),
         "datetime",
         F.col("glucose").cast("double"),
         F.coalesce("drug", F.lit("")).alias("drug"),

@@ -8,6 +8,9 @@ import os
 
 from pyspark.sql import SparkSession
 
+# The setting that names the folder for job outputs.
+FOLDER_SETTING = "spark.glucose_engine.dir"
+
 # Reporting clock used when a caller gives no explicit as_of.
 DEFAULT_AS_OF = dt.datetime(2025, 3, 25, 0, 0, 0)
 
@@ -25,27 +28,23 @@ FORECAST_BAND_MG_DL = 4.97
 
 
 def workspace_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs.
+    """The shared folder for tables, models and stream progress that later applications read too.
 
-    Jobs write intermediate tables and model artefacts below it, so that lineage
-    is cut on shared storage that survives the loss of an executor.  It is the
-    context's checkpoint folder when one is set, else ``spark.checkpoint.dir``.
+    It is named by FOLDER_SETTING, else by ``spark.checkpoint.dir``.  Where only the context has a
+    checkpoint folder, it is that folder without the part that Spark adds for each application.
     """
-    sc = spark.sparkContext
-    path = None
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        path = current.get()
+    path = spark.conf.get(FOLDER_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = current.get().rstrip("/").rpartition("/")[0] if current.isDefined() else None
     if not path:
-        raise RuntimeError("no checkpoint folder is set; name a shared folder in spark.checkpoint.dir")
+        raise RuntimeError("no shared folder is set; name one in spark.checkpoint.dir")
     return path.rstrip("/")
 
 
 def data_key(data_dir: str) -> str:
     """A short stable key for a data folder, used to keep outputs of different inputs apart."""
-    norm = os.path.abspath(data_dir).rstrip("/")
+    norm = data_dir.rstrip("/") if ":" in data_dir else os.path.abspath(data_dir)
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from glucose_engine import schemas
 from glucose_engine.settings import job_dir
-from glucose_engine.sources.tables import read_table
+from glucose_engine.sources.tables import read_table, table_path
 
 DIARY_TABLES = ["app_users", "profiles", "readings", "meals", "exercise_log", "sleep_log"]
 # The log tables and the time column their day partition comes from.
@@ -42,7 +42,7 @@ def write_snapshot(df: DataFrame, name: str, path: str) -> None:
     """Write one table: logs partitioned by day and clustered by user, accounts and profiles by user."""
     if name in DAY_COLUMN:
         day = F.to_date(F.col(DAY_COLUMN[name]))
-        out = df.withColumn("day", day).repartition("day").sortWithinPartitions("day", "user_id")
+        out = df.withColumn("day", day).repartitionByRange("day", "user_id").sortWithinPartitions("day", "user_id")
         out.write.mode("overwrite").partitionBy("day").parquet(path)
     else:
         df.repartitionByRange("user_id").write.mode("overwrite").parquet(path)
@@ -53,7 +53,7 @@ def snapshot_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
+        path = table_path(out_dir, name)
         write_snapshot(df, name, path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table string, rows bigint")

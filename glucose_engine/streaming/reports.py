@@ -28,10 +28,11 @@ def _keep_newest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         held = pd.DataFrame({"ts": list(ts), "reading_id": list(ids), "glucose": list(g)})
     else:
         held, version = pd.DataFrame({"ts": [], "reading_id": [], "glucose": []}), 0
-    frames = [f for f in [held] + [b[["ts", "reading_id", "glucose"]] for b in batches] if len(f)]
-    allr = pd.concat(frames, ignore_index=True) if frames else held
-    allr["ts"] = pd.to_datetime(allr["ts"])
-    top = allr.sort_values(["ts", "reading_id"], ascending=False).head(SERIES_POINTS)
+    top = held
+    for batch in batches:
+        new = batch[["ts", "reading_id", "glucose"]]
+        top = pd.concat([top, new], ignore_index=True) if len(top) else new
+        top = top.assign(ts=pd.to_datetime(top["ts"])).sort_values(["ts", "reading_id"], ascending=False).head(SERIES_POINTS)
     version = int(version) + 1
     glucose = [None if pd.isna(x) else float(x) for x in top["glucose"]]
     state.update(([t.to_pydatetime() for t in top["ts"]], [int(i) for i in top["reading_id"]], glucose, version))

@@ -14,7 +14,7 @@ def test_workbook_files_round_trip(spark, sf001):
         files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".csv")]
         assert len(files) == 1
         with open(os.path.join(out, d, files[0]), encoding="utf-8") as fh:
-            assert fh.readline().strip() == "row_no,datetime,glucose,drug,note"
+            assert fh.readline().strip() == "datetime,glucose,drug,note"
     back = reports.read_measurement_workbooks(spark, out)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
 
