@@ -156,8 +156,9 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def fit_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled documents that are not held out.
 
-    Two thirds of them give the word scores, the others the weights.  Without
-    both kinds of labels every text gets the same score.
+    Two thirds of them give the word scores, the others the weights.  If those others
+    lack toxic or clean texts, or none has a toxic passage, nothing tells toxic texts
+    from clean ones: every text then scores about 0, so that none is predicted to be toxic.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").where(~held_out(F.col("doc_id")))
     chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
@@ -177,7 +178,8 @@ def fit_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     other = texts.where("fold = 0").select("text", F.col("toxic").cast("double"))
     seen = other.mapInArrow(measure, "a double, b double, c double, toxic double").toPandas().to_numpy(dtype=float)
-    model.weights = fit_weights(seen[:, :3], seen[:, 3])
+    telling = len(np.unique(seen[:, 3])) == 2 and seen[:, 1].any()
+    model.weights = fit_weights(seen[:, :3], seen[:, 3]) if telling else np.array([-30.0, 0.0, 0.0])
     return model
 
 
@@ -202,7 +204,10 @@ def score_documents(documents: DataFrame, model: ToxicityModel, score: str = "sc
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those predicted to be toxic, all columns kept."""
+    """``documents`` without those predicted to be toxic, all columns kept.
+
+    Without labels to learn from, all documents stay.
+    """
     score = fresh_name(documents, "toxicity")
     return score_documents(documents, fit_model(documents, labels), score).where(F.col(score) < THRESHOLD).drop(score)
 

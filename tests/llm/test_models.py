@@ -49,6 +49,15 @@ def test_toxic_texts_are_found_and_clean_ones_stay(spark):
     assert toxicity.drop_toxic(documents, known.limit(0)).columns == ["doc_id", "text"]
 
 
+def test_all_documents_stay_without_labels_to_learn_from(spark):
+    rng = random.Random(7)
+    documents = spark.createDataFrame([(i, text_in(rng, "aa", 20)) for i in range(60)], "doc_id long, text string")
+    elsewhere, one_kind, no_evidence = ([(i + shift, kind(i)) for i in range(60)] for shift, kind in ((1000, lambda i: i % 2), (0, lambda i: 1), (0, lambda i: i % 2)))
+    for labels in ([], elsewhere, one_kind, no_evidence):
+        known = spark.createDataFrame(labels, "doc_id long, toxic int")
+        assert toxicity.drop_toxic(documents, known).count() == 60
+
+
 def test_segments_equal_their_definition():
     """The best segment is maximal, and so are the best ones on both sides of it."""
 
