@@ -22,7 +22,7 @@ KINDS = ["email", "ip", "card", "phone"]
 #: took, and a stretch starts only where none could have started before, so long runs take linear time.
 STRETCHES = {
     "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9._%+@-]++",
-    "number": r"(?<![0-9+])[0-9+][0-9 ().+-]{6,}+",
+    "number": r"(?<![0-9+])\(?[0-9+][0-9 ().+-]{6,}+",
 }
 PATTERNS = {
     "email": ("address", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -30,11 +30,18 @@ PATTERNS = {
     "card": ("number", r"[0-9](?:[ -]?[0-9])++"),
     "phone": ("number", r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+#: Phone numbers as written within a country.
+NATIONAL = {
+    "American": r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    "French": r"0[1-9](?:[ .-][0-9]{2}){4}",
+    "German or British": r"(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}[ .-])(?:[0-9]{6,8}|[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3})",
+    "Spanish": r"(?:[6-9][0-9]{2}(?:(?:[ .-][0-9]{3}){2}|(?:[ .-][0-9]{2}){3})|[89][1-8][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})",
+}
 #: What may be personal data too: addresses without a full domain, numbers in national or dotted form.
 LOOSE = {
     "email": ("address", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"),
     "card": ("number", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){2}[ .-]?[0-9]{1,7}(?![0-9])"),
-    "phone": ("number", r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    "phone": ("number", rf"(?<![0-9])(?:{'|'.join(NATIONAL.values())})(?![0-9])"),
 }
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -75,6 +82,15 @@ def located(rows: DataFrame, keys: list[str], cuts: str) -> DataFrame:
     return each.withColumn("start", F.coalesce(F.sum(F.length("value") + F.col("gap")).over(before), F.lit(0)) + F.col("gap")).drop("gap")
 
 
+def text_stretches(rows: DataFrame) -> DataFrame:
+    """One row per stretch in the cuts of ``rows``, named by ``stretch``."""
+    out = None
+    for name in STRETCHES:
+        found = located(rows, ["row"], name).withColumn("stretch", F.lit(name))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def matches(stretches: DataFrame, patterns: dict[str, tuple[str, str]]) -> DataFrame:
     """All matches of the patterns within stretches: row, kind, start, end, value and the text beside them."""
     keys = ["row", "part", "base", "before", "after"]
@@ -178,11 +194,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
     rows = stage(with_cuts(rows, "text", STRETCHES).drop("text"), "number-stretches")
-    stretches = None
-    for name in STRETCHES:
-        found = located(rows, ["row"], name).withColumn("stretch", F.lit(name))
-        stretches = found if stretches is None else stretches.unionByName(found)
-    stretches = stage(stretches, "stretches")
+    stretches = stage(text_stretches(rows), "stretches")
     strict = stage(matches(stretches, PATTERNS).withColumn("valid", passes()), "strict-spans")
     base = strict.where("valid").select("row", "kind", "start", "end")
     judge = fit_judge(strict)

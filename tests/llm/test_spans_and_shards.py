@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from glucose_engine.llm import personal_data
 from glucose_engine.llm.personal_data import personal_spans
 from glucose_engine.llm.sharding import assign_shards
 
@@ -47,6 +48,23 @@ def test_personal_data_in_random_texts(spark):
     assert personal_spans(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_every_loose_form_is_proposed(spark):
+    forms = {  # numbers and addresses are made up
+        "phone": [
+            "(555) 010-4567", "(555)010-4567", "555-010-4567", "555.010.4567", "01 23 45 67 89", "01.23.45.67.89", "030 12345678", "(030) 1234567",
+            "0171 123 45 67", "020 7946 0958", "07700 900123", "612 345 678", "612 34 56 78", "91 234 56 78",
+        ],
+        "card": ["4111.1111.1111.1112"],
+        "email": ["someone@localhost"],
+    }
+    rows = [(i, kind, form) for i, (kind, form) in enumerate((k, f) for k, own in forms.items() for f in own)]
+    for before, after in (("", ""), ("call ", " now"), ("(", ")"), ("é: ", ", or")):
+        written = spark.createDataFrame([(i, before + form + after) for i, _, form in rows], "row long, text string")
+        stretches = personal_data.text_stretches(personal_data.with_cuts(written, "text", personal_data.STRETCHES))
+        found = {(r.row, r.kind, r.value, r.start) for r in personal_data.matches(stretches, personal_data.LOOSE).collect()}
+        assert {(i, kind, form, len(before)) for i, kind, form in rows} <= found
+
+
 def test_shards_are_even_gapless_and_reproducible(spark):
     rows = frame(spark, texts()).select("doc_id", "text")
     for data, shards in ((rows, 7), (rows.limit(0), 3), (rows.limit(1), 3), (spark.range(5000).toDF("doc_id"), 40)):
