@@ -48,6 +48,16 @@ def test_one_measurement_document_for_each_user(spark, sf001):
     assert {d.user_id: [row.row_no for row in d.rows] for d in documents} == {u: list(range(1, n + 1)) for u, n in sizes.items()}
 
 
+def test_long_measurement_lists_go_on_in_further_documents(spark, sf001, monkeypatch):
+    monkeypatch.setattr(publishing, "PAGE_ROWS", 7)
+    sizes = {r["user_id"]: r["count"] for r in publishing.measurement_list_documents(spark, sf001).groupBy("user_id").count().collect()}
+    documents = spark.read.json(job_dir(spark, sf001, "documents", "measurement_list")).collect()
+    assert max(sizes.values()) > 14
+    assert sorted((d.user_id, d.page, [row.row_no for row in d.rows]) for d in documents) == sorted(
+        (u, at // 7 + 1, list(range(at + 1, min(at + 7, n) + 1))) for u, n in sizes.items() for at in range(0, n, 7)
+    )
+
+
 def test_the_snapshot_is_a_data_folder(spark, sf001, scratch):
     snapshot.snapshot_tables({name: read_table(spark, sf001, name) for name in ("readings", "app_users")}, scratch)
     for name in ("readings", "app_users"):
