@@ -37,8 +37,8 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their tokens."""
-    return encode_documents(docs, Vocabulary.read())
+    """The documents with their tokens and the text that these give back."""
+    return encode_documents(docs, Vocabulary.read(), decoded=True)
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from glucose_engine.llm.encoding import TrieEncoder, encode_documents
 from glucose_engine.llm.token_counts import count_tokens
 from glucose_engine.llm.vocabulary import Vocabulary, pieces
@@ -36,6 +37,12 @@ def test_documents_encode_as_the_library_does(spark, vocabulary, library):
     assert encode_documents(frame(spark, rows).limit(0), vocabulary).count() == 0
 
 
+def test_the_pipeline_decodes_its_tokens(spark, library):
+    rows = [(i, t) for i, t in enumerate(ODD)]
+    for row in corpus_pipeline.tokens(spark, frame(spark, rows), "").collect():
+        assert row.decoded == library.decode(row.tokens, skip_special_tokens=False) == row.text
+
+
 def test_whole_tokens_and_neighbours(vocabulary):
     encoder = TrieEncoder(vocabulary)
     some = list(vocabulary.ids)[::97]
