@@ -148,17 +148,18 @@ def assembled(spans: DataFrame) -> DataFrame:
 def fit_judge(strict: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees that tell valid spans from failed ones, and the probability from which on they are right.
 
-    ``strict`` has matches of the strict patterns with ``valid``.  None if there is nothing to
-    tell apart, or if no probability is precise enough.
+    ``strict`` has matches of the strict patterns with ``valid``.  The trees learn from a sample
+    of three quarters of the values; all spans of the others set the probability.  None if there
+    is nothing to tell apart, or if no probability is precise enough.
     """
-    known = strict.dropDuplicates(["kind", "value"]).orderBy(F.xxhash64("value"), "value", "kind").limit(LEARNED)
-    known = stage(assembled(known).select("features", F.col("valid").cast("double").alias("label"), F.pmod(F.xxhash64("value", F.lit(1)), F.lit(4)).alias("fold")), "span-features")
-    learned = known.where("fold > 0")
+    strict = strict.withColumns({"label": F.col("valid").cast("double"), "fold": F.pmod(F.xxhash64("value", F.lit(1)), F.lit(4))})
+    known = strict.where("fold > 0").dropDuplicates(["kind", "value"]).orderBy(F.xxhash64("value"), "value", "kind").limit(LEARNED)
+    learned = stage(assembled(known).select("features", "label"), "span-features")
     if learned.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(learned)
     chance = F.floor(vector_to_array("probability")[1] * 100).cast("int").alias("chance")
-    bins = model.transform(known.where("fold = 0")).groupBy(chance).agg(F.count(F.lit(1)), F.sum("label")).orderBy(F.desc("chance")).collect()
+    bins = model.transform(assembled(strict.where("fold = 0"))).groupBy(chance).agg(F.count(F.lit(1)), F.sum("label")).orderBy(F.desc("chance")).collect()
     threshold, all_, right = None, 0, 0.0
     for at, n, good in bins:
         all_, right = all_ + n, right + good

@@ -65,6 +65,15 @@ def test_every_loose_form_is_proposed(spark):
         assert {(i, kind, form, len(before)) for i, kind, form in rows} <= found
 
 
+def test_all_spans_kept_back_set_the_probability(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "LEARNED", 40)
+    # Made-up numbers: short ones fail; of the others, so many in a hundred fail although they look the same.
+    for failing, precise in ((0, True), (4, False)):
+        rows = [("phone", f"+1 555 {i:07d}" if i % 3 else f"+1 {i:04d}", "", "", i % 3 > 0 and i % 100 >= failing) for i in range(3000)]
+        judge = personal_data.fit_judge(spark.createDataFrame(rows, "kind string, value string, left string, right string, valid boolean"))
+        assert (judge is not None) == precise
+
+
 def test_shards_are_even_gapless_and_reproducible(spark):
     rows = frame(spark, texts()).select("doc_id", "text")
     for data, shards in ((rows, 7), (rows.limit(0), 3), (rows.limit(1), 3), (spark.range(5000).toDF("doc_id"), 40)):
