@@ -3,8 +3,12 @@
 The join follows chosen paths.  Every text samples some of its shingles, and texts
 that sampled the same one meet in a bucket.  A bucket that is too large is split
 again in the same way, by a sample that depends on the path so far.  Small buckets
-are compared pair by pair.  Similar texts part at any split with some chance, so
+are searched pair by pair.  Similar texts part at any split with some chance, so
 the whole is repeated until they meet at least once with the wanted probability.
+
+What meets in buckets is not the sets but a size and a sketch of 128 bits, which tell almost all
+other pairs apart.  Texts that hang together by their sketches form candidate groups,
+and each set then moves once, to its group, where all pairs are compared exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucose_engine.llm.components import components
@@ -27,11 +31,18 @@ SIMILARITY = 0.8
 RECALL = 0.999
 #: Shingles that a text samples at each split, on average.
 SAMPLED = 2.0
-#: Buckets up to this size are compared pair by pair.
-SMALL = 2000
-#: Splits after which a bucket that is still large is compared in blocks instead: its texts are
+#: Buckets up to this size are searched pair by pair.
+SMALL = 10_000
+#: Splits after which a bucket that is still large is searched in blocks instead: its texts are
 #: so alike that they stay together, while the paths of each double at every split.
-DEPTH = 4
+DEPTH = 3
+#: Sets that are compared at once; larger candidate groups are compared in blocks.
+COMPARED = 1000
+SKETCH_BITS = 128
+#: Sketches of similar texts differ in fewer bits: the expected number and five standard deviations more.
+DIFFERENT_BITS = SKETCH_BITS * (1 - SIMILARITY) / 2 + 5 * math.sqrt(SKETCH_BITS * (1 - SIMILARITY**2) / 4)
+
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -46,75 +57,124 @@ def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - alive))
 
 
-def sample_paths(shingles: np.ndarray, path: int) -> np.ndarray:
-    """The paths that lead on from ``path``: one for each shingle that is sampled there."""
-    with np.errstate(over="ignore"):
-        drawn = mix((shingles.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(path & 0xFFFFFFFFFFFFFFFF))
-    return drawn[drawn < np.uint64(min(SAMPLED / max(len(shingles), 1), 1.0) * (2**64 - 2048))].view(np.int64)
+def sample_paths(shingles: np.ndarray, path: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles sampled at ``path`` by sets of ``size``, as places, and the paths that they lead to."""
+    limit = np.minimum(SAMPLED / np.maximum(size, 1), 1.0) * (2**64 - 2048)
+    drawn = mix((shingles + np.uint64(1)) * _SPREAD ^ np.uint64(path & 0xFFFFFFFFFFFFFFFF))
+    at = np.flatnonzero(drawn < limit.astype(np.uint64))
+    return at, drawn[at].view(np.int64)
+
 
+def sketches(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Two 64-bit halves per set: one bit of each of SKETCH_BITS least shingles, every time in another order."""
+    short, bits = (shingles >> np.uint64(32)).astype(np.uint32), np.zeros((2, len(begin)), dtype=np.uint64)
+    for i, order in enumerate(mix(np.arange(SKETCH_BITS, dtype=np.uint64) + np.uint64(1)).astype(np.uint32)):
+        drawn = (short ^ order) * np.uint32(0x9E3779B1)
+        drawn = (drawn ^ drawn >> np.uint32(15)) * np.uint32(0x85EBCA77)
+        least = np.minimum.reduceat(drawn ^ drawn >> np.uint32(13), begin)
+        bits[i % 2] = bits[i % 2] << np.uint64(1) | least & np.uint32(1)
+    return bits.view(np.int64)
 
-def shingle_sets(documents: DataFrame, runs: int) -> DataFrame:
-    """Per document the set of its shingles, a key of that set, and the first paths of every run.
 
-    A text of fewer than five words has one shingle, of all its words; one without words has no key.
+def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """(first row, last row, the sorted set of shingles of each row) for runs of rows of a column of texts.
+
+    A text of fewer than five words has one shingle, of all its words; one without words has none.
     """
-    fields = "doc_id long, text_sha256 string, key long, shingles array<int>, paths array<long>"
+    for part in word_slices(column):
+        every = grams(part.code, np.arange(max(len(part.code) - WORDS + 1, 0)), WORDS)
+        sets = []
+        for low, high in zip(part.bound, part.bound[1:]):
+            short = 0 < high - low < WORDS
+            sets.append(np.unique(grams(part.code, np.array([low]), high - low) if short else every[low : max(high - WORDS + 1, low)]))
+        yield part.first, part.last, sets
+
+
+def row_key(digest: Column) -> Column:
+    """Tells rows apart that differ in doc_id or text."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), digest)
+
+
+def text_digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+
+
+def signatures(documents: DataFrame, runs: int) -> DataFrame:
+    """Per document a key of its set of shingles, the set's size and sketch, and the first paths of every run.  Texts without words have no key."""
+    fields = "doc_id long, text_sha256 string, key long, size int, sketch_a long, sketch_b long, paths array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in word_slices(batch.column(2)):
-                keys, sets, paths = [], [], []
-                every = grams(part.code, np.arange(max(len(part.code) - WORDS + 1, 0)), WORDS)
-                for low, high in zip(part.bound, part.bound[1:]):
-                    short = grams(part.code, np.array([low]), high - low) if 0 < high - low < WORDS else every[low:low]
-                    own = np.unique((short if high - low < WORDS else every[low : high - WORDS + 1]).astype(np.uint32))
-                    keys.append(int(mix(own.astype(np.uint64) + np.uint64(7)).sum().view(np.int64)) if len(own) else None)
-                    sets.append(own.view(np.int32))
-                    paths.append(np.concatenate([sample_paths(own, r + 1) for r in range(runs)]) if len(own) else np.zeros(0, np.int64))
-                rows = batch.slice(part.first, part.last - part.first)
-                lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32), np.concatenate(x)) for x in (sets, paths)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(keys, pa.int64()), *lists], names=["doc_id", "text_sha256", "key", "shingles", "paths"])
-
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return documents.select(F.col("doc_id").cast("long"), digest, "text").mapInArrow(run, fields)
-
-
-def small_buckets(sets: DataFrame) -> DataFrame:
-    """Rows (bucket, key) of all buckets to compare; none has more than 2 * SMALL keys."""
-    sizes = lambda rows: rows.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for first, last, sets in shingle_sets(batch.column(2)):
+                size = np.array([len(s) for s in sets])
+                full, shingles = np.flatnonzero(size), np.concatenate(sets)
+                begin, owner = (np.cumsum(size) - size)[full], np.repeat(np.arange(len(sets)), size)
+                known = np.zeros((3, len(sets)), dtype=np.int64)
+                if len(full):
+                    known[0, full] = mix(np.add.reduceat(mix(shingles + np.uint64(7)), begin)).view(np.int64)
+                    known[1:, full] = sketches(shingles, begin)
+                found = [sample_paths(shingles, r + 1, size[owner]) for r in range(runs)]
+                at, path = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(owner[at], kind="stable")
+                ends = np.searchsorted(owner[at][order], np.arange(len(sets) + 1)).astype(np.int32)
+                rows = batch.slice(first, last - first)
+                columns = [rows.column(0), rows.column(1), pa.array(known[0], mask=size == 0), pa.array(size.astype(np.int32)), pa.array(known[1]), pa.array(known[2])]
+                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(path[order]))], names=[f.split()[0] for f in fields.split(", ")])
+
+    return documents.select(F.col("doc_id").cast("long"), text_digest(), "text").mapInArrow(run, fields)
+
+
+def large_groups(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """The groups of more than ``limit`` rows, with their ``members``: few, as all rows together bound them."""
+    return stage(rows.groupBy(group).agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > limit), "large-groups")
+
+
+def in_blocks(rows: DataFrame, group: str, key: str, limit: int) -> DataFrame:
+    """Deal rows of groups with ``members`` to one group for every two blocks of them; others stay whole.
+
+    Two rows are to be compared where both are ``alone`` (their block has met itself) or their blocks differ.
+    """
+    blocks = F.ceil(F.coalesce("members", F.lit(1)) / limit)
+    own = F.pmod(F.xxhash64(key), blocks)
+    name = lambda other: F.when(F.col("members").isNull(), F.col(group)).otherwise(F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(name(other).alias(group), own.alias("block"), (other == own).alias("alone")))
+    return rows.select(F.explode(meetings).alias("met"), *[c for c in rows.columns if c not in (group, "members")]).select("met.*", *[c for c in rows.columns if c not in (group, "members")])
+
+
+def split_further(large: DataFrame, keys: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rows of large buckets in the buckets that their texts' next samples lead to."""
+    fields = "bucket long, key long, size int, sketch_a long, sketch_b long"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            path, key = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            found = [sample_paths(s.values.to_numpy().view(np.uint32), int(p)) for p, s in zip(path, batch.column(2))]
-            n = [len(x) for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.repeat(key, n))], names=["path", "key"])
+            for first, last, sets in shingle_sets(batch.column(0)):
+                paths = [np.concatenate([sample_paths(s, p, len(s))[1] for p in own]) for s, own in zip(sets, batch.column(1).slice(first, last - first).to_pylist())]
+                again = np.repeat(np.arange(first, last), [len(p) for p in paths])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(paths)), *(batch.column(i).take(pa.array(again)) for i in range(2, 6))], names=["bucket", "key", "size", "sketch_a", "sketch_b"])
 
-    rows, done = sets.select(F.explode("paths").alias("path"), "key"), []
+    sampled = large.groupBy("key").agg(F.collect_set("bucket").alias("own")).join(keys.drop("paths", "copies"), "key")
+    texts = documents.select(row_key(text_digest()).alias("row_key"), "text")
+    return texts.join(sampled, "row_key").select("text", "own", "key", "size", "sketch_a", "sketch_b").mapInArrow(run, fields)
+
+
+def buckets(keys: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rows (bucket, key, size, sketch) of all buckets to search; none has many more than 2 * SMALL rows."""
+    columns = ["bucket", "key", "size", "sketch_a", "sketch_b"]
+    rows, out = keys.select(F.explode("paths").alias("bucket"), *columns[1:]), None
     for depth in range(DEPTH + 1):
-        rows = stage(rows.join(sizes(rows), "path"), "paths")
-        done.append(rows.where(F.col("size") <= SMALL).select(F.col("path").alias("bucket"), "key"))
-        large = rows.where(F.col("size") > SMALL)
-        if large.isEmpty():
-            break
-        if depth == DEPTH:
-            done.append(block_pairs(large))
+        large = large_groups(rows, "bucket", SMALL)
+        last = large.isEmpty()
+        known = rows if last else rows.join(large, "bucket", "left")
+        if not last and depth == DEPTH:
+            known, last = in_blocks(known, "bucket", "key", SMALL), True
+        done = known if last else known.where("members is null")
+        out = done.select(*columns) if out is None else out.unionByName(done.select(*columns))
+        if last:
             break
-        rows = large.select("path", "key").join(sets.select("key", "shingles"), "key").select("path", "key", "shingles").mapInArrow(split, "path long, key long")
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
+        rows = stage(split_further(known.where("members is not null"), keys, documents), "paths")
     return out
 
 
-def block_pairs(large: DataFrame) -> DataFrame:
-    """Buckets that no split makes small, as one bucket for every two blocks of their keys."""
-    blocks = F.ceil(F.col("size") / SMALL)
-    own = F.pmod(F.xxhash64("key"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("path", F.least(own, other), F.greatest(own, other)))
-    return large.select(F.explode(pairs).alias("bucket"), "key")
-
-
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Cut batches that are sorted by their first column so that each of its values is in one table."""
     kept: list[pa.RecordBatch] = []
@@ -133,6 +193,43 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
+def roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
+    while not np.array_equal(at, up := parent[at]):
+        at = up
+    return at
+
+
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Make the trees that hold ``a[i]`` and ``b[i]`` one, under the smallest root."""
+    while len(a):
+        a, b = roots(parent, a), roots(parent, b)
+        apart = a != b
+        a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
+        np.minimum.at(parent, a, b)
+
+
+def candidate_links(rows: DataFrame) -> DataFrame:
+    """Links (a, b) of keys that hold together what is similar by size and sketch within a bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches):
+            bucket, size, key, *halves = (group.column(c).to_numpy() for c in ("bucket", "size", "key", "sketch_a", "sketch_b"))
+            parent, at, step = np.arange(len(key)), np.arange(len(key) - 1), 1
+            while len(at):  # rows are in order of size, so whoever has no partner at this distance has none farther on
+                at = at[(bucket[at] == bucket[at + step]) & (size[at] >= SIMILARITY * size[at + step])]
+                different = sum(np.bitwise_count((h[at] ^ h[at + step]).view(np.uint64)) for h in halves)
+                near = at[different <= DIFFERENT_BITS]
+                unite(parent, near, near + step)
+                step += 1
+                at = at[at + step < len(key)]
+            parent = roots(parent, parent)
+            used = np.flatnonzero(key != key[parent])
+            yield pa.RecordBatch.from_arrays([pa.array(key[used]), pa.array(key[parent[used]])], names=["a", "b"])
+
+    dealt = rows.select("bucket", "size", "key", "sketch_a", "sketch_b").repartition("bucket").sortWithinPartitions("bucket", "size")
+    return dealt.mapInArrow(run, "a long, b long").distinct()
+
+
 def similar(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
     """For each set the later ones that are similar enough."""
     size = np.array([len(s) for s in sets])
@@ -146,45 +243,61 @@ def similar(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def compare(members: DataFrame) -> DataFrame:
-    """Links within buckets: per key how many texts it is linked to, and the smallest key it hangs together with.
+    """Links within candidate groups: per key how many texts it is linked to, and the smallest key it hangs together with.
 
-    ``members`` has bucket, key, copies (texts with that set), buckets (all of the key's, sorted) and
-    shingles.  A pair that meets in several buckets is counted in the first one.
+    ``members`` has component, block, alone, key, copies (texts with that set) and text.
     """
+    fields = "component long, block long, alone boolean, key long, copies long, shingles array<long>"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, sets in shingle_sets(batch.column(5)):
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:5], lists], names=[f.split()[0] for f in fields.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
-            bucket = group.column("bucket").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
-            key, copies = group.column("key").to_numpy(), group.column("copies").to_numpy()
-            n_links, least = np.zeros(len(key), dtype=np.int64), key.copy()
+            component, block, key, copies = (group.column(c).to_numpy() for c in ("component", "block", "key", "copies"))
+            alone = group.column("alone").to_numpy(zero_copy_only=False)
+            new = np.append(True, (np.diff(component) != 0) | (np.diff(key) != 0))  # a row that the table repeats counts once
+            n_links, parent = np.zeros(len(key), dtype=np.int64), np.arange(len(key))
+            cuts = [*np.flatnonzero(np.append(True, np.diff(component) != 0)), len(key)]
             for a, b in zip(cuts, cuts[1:]):
-                sets = [x.values.to_numpy() for x in group.column("shingles").slice(a, b - a)]
-                met = [frozenset(x) for x in group.column("buckets").slice(a, b - a).to_pylist()]
-                near: list[list[int]] = [[] for _ in sets]
-                for i, others in similar(sets):
-                    for j in others.tolist():
-                        near[i].append(j)
-                        near[j].append(i)
-                        if min(met[i] & met[j]) == bucket[a]:
-                            n_links[a + i] += copies[a + j]
-                            n_links[a + j] += copies[a + i]
-                seen = np.zeros(len(sets), dtype=bool)
-                for i in np.argsort(key[a:b]).tolist():  # everything reached from the smallest key on
-                    reached = [] if seen[i] else [i]
-                    seen[i] = True
-                    while reached:
-                        j = reached.pop()
-                        least[a + j] = key[a + i]
-                        new = [k for k in near[j] if not seen[k]]
-                        seen[new] = True
-                        reached += new
-            used = np.flatnonzero((n_links > 0) | (least != key))
-            yield pa.RecordBatch.from_arrays([pa.array(x[used]) for x in (key, n_links, least)], names=["key", "n_links", "least"])
-
-    columns = ["bucket", "key", "copies", "buckets", "shingles"]
-    dealt = members.select(*columns).repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(run, "key long, n_links long, least long")
+                at = a + np.flatnonzero(new[a:b])
+                for i, others in similar([group.column("shingles")[int(j)].values.to_numpy() for j in at]):
+                    own, met = at[i], at[others]
+                    met = met[alone[own] | (block[met] != block[own])]
+                    n_links[own] += copies[met].sum()
+                    n_links[met] += copies[own]
+                    unite(parent, np.full(len(met), own), met)
+            parent = roots(parent, parent)  # rows are in order of key
+            used = np.flatnonzero(n_links)
+            yield pa.RecordBatch.from_arrays([pa.array(x[used]) for x in (key, n_links, key[parent])], names=["key", "n_links", "least"])
+
+    sets = members.select("component", "block", "alone", "key", "copies", "text").mapInArrow(read, fields)
+    return sets.repartition("component").sortWithinPartitions("component", "key").mapInArrow(run, "key long, n_links long, least long")
+
+
+def similar_texts(documents: DataFrame) -> DataFrame:
+    """Rows (doc_id, text_sha256, component, n_links): documents of one group of near duplicates share a component; it is null without words."""
+    rows = stage(signatures(documents, runs_needed()), "signatures")
+    of_key = [F.first(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "paths")]
+    counted = rows.where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min(row_key(F.col("text_sha256"))).alias("row_key"), *of_key)
+    keys = stage(counted, "shingle-sets")
+    groups = stage(components(candidate_links(buckets(keys, documents))).withColumnRenamed("node", "key"), "candidates")
+    members = groups.join(large_groups(groups, "component", COMPARED), "component", "left").join(keys.select("key", "copies", "row_key"), "key")
+    texts = documents.select(row_key(text_digest()).alias("row_key"), "text")
+    found = stage(compare(in_blocks(texts.join(members, "row_key").drop("row_key"), "component", "key", COMPARED)), "near-links")
+    joined = components(found.select(F.col("key").alias("a"), F.col("least").alias("b")))
+    linked = found.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    named = (
+        keys.select("key", "copies")
+        .join(linked, "key", "left")
+        .join(joined.withColumnRenamed("node", "key"), "key", "left")
+        .select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "key").alias("component"))
+    )
+    return rows.select("doc_id", "text_sha256", "key").join(named, "key", "left").select("doc_id", "text_sha256", "component", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -194,39 +307,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     smallest doc_id of the group that links hold together.  Texts with equal shingles are
     linked.  A text without words is linked to nothing and forms its own group.
     """
-    rows = stage(shingle_sets(documents, runs_needed()), "shingles")
-    known = rows.where("key is not null")
-    copies = known.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    sets = stage(known.select("key", "shingles", "paths").dropDuplicates(["key"]).join(copies, "key"), "shingle-sets")
-    buckets = small_buckets(sets).groupBy("bucket").agg(F.sort_array(F.collect_set("key")).alias("keys")).where(F.size("keys") > 1)
-    # Buckets with the same keys are one.
-    members = stage(buckets.select(F.xxhash64("keys").alias("bucket"), F.explode("keys").alias("key")).distinct(), "buckets")
-    own = members.groupBy("key").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
-    found = stage(compare(members.join(sets.drop("paths").join(own, "key"), "key")), "near-links")
-    groups = components(found.select(F.col("key").alias("a"), F.col("least").alias("b")))
-    linked = found.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    named = (
-        sets.select("key", "copies")
-        .join(linked, "key", "left")
-        .join(groups.withColumnRenamed("node", "key"), "key", "left")
-        .select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "key").alias("component"))
-    )
-    placed = rows.select("doc_id", "text_sha256", "key").join(named, "key", "left")
-    least = placed.where("key is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(least, "component", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_sha256"
-    )
+    placed = similar_texts(documents)
+    least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return placed.join(least, "component", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links", "text_sha256")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of near duplicates, all columns kept: that with the smallest doc_id."""
+    """``documents`` with one row of each group of near duplicates, all columns kept: that with the smallest doc_id.
+
+    Texts without words all stay; rows that repeat both doc_id and text count as one.
+    """
     key = fresh_name(documents, "row_key")
-    identity = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), digest)
-    found = near_duplicate_groups(documents)
-    group = F.when(F.col("class_id").isNull(), F.col("text_sha256")).otherwise(F.lit(""))
-    stay = found.groupBy("class_id", group).agg(F.min(F.struct("doc_id", "text_sha256")).alias("first")).select("first.*")
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return documents.withColumn(key, identity(digest)).join(stay.select(identity(F.col("text_sha256")).alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
+    own = row_key(F.col("text_sha256")).alias(key)
+    found = similar_texts(documents)
+    first = found.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_sha256")).alias("first"))
+    stay = first.select("first.*").select(own).unionByName(found.where("component is null").select(own))
+    return documents.withColumn(key, row_key(text_digest())).join(stay, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

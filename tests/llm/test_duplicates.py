@@ -45,7 +45,16 @@ def test_near_duplicates_equal_brute_force(spark):
                 group = [new if g == old else g for g in group]
     got = near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()
     assert sorted((str(r.doc_id), r.n_links) for r in got) == sorted((str(i), n) for (i, _), n in zip(rows, links))
-    assert near_duplicates.drop_near_duplicates(frame(spark, rows)).count() <= len(set(group))
+    # Whoever has no words stays; so does one row of every other group.
+    silent = {row for row, own in zip(rows, sets) if not own}
+    assert near_duplicates.drop_near_duplicates(frame(spark, rows)).count() == len(silent) + len({g for g, own in zip(group, sets) if own})
+
+
+def test_different_short_texts_and_repeated_ids_stay(spark):
+    # These words' shingles agree in 32 of 64 bits.
+    rows = [(1, "word56916"), (2, "word138791"), (3, "one two three"), (3, "four five six"), (3, "seven")]
+    assert {r.n_links for r in near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()} == {0}
+    assert near_duplicates.drop_near_duplicates(frame(spark, rows)).count() == len(rows)
 
 
 def test_large_buckets_are_split_and_compared_in_blocks(spark, monkeypatch):
@@ -53,6 +62,7 @@ def test_large_buckets_are_split_and_compared_in_blocks(spark, monkeypatch):
     rows = [(i, " ".join([*base[:i], "new", *base[i + 1 :]])) for i in range(60)]
     monkeypatch.setattr(near_duplicates, "SMALL", 8)
     monkeypatch.setattr(near_duplicates, "DEPTH", 1)
+    monkeypatch.setattr(near_duplicates, "COMPARED", 7)
     got = near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()
     sets = [shingles(t) for _, t in rows]
     expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
@@ -66,6 +76,12 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_components_that_meet_in_their_largest_node(spark):
+    links = spark.createDataFrame([(9, 1), (9, 2), (8, 2), (8, 3), (5, 4)], "a long, b long")
+    found = components(links).collect()
+    assert len(found) == 7 and {r.node: r.component for r in found} == dict.fromkeys([1, 2, 3, 8, 9], 1) | {4: 4, 5: 4}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeated_passages_equal_brute_force(spark, seed):
     rows = texts(seed)
