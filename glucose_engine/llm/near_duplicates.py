@@ -57,10 +57,10 @@ def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - alive))
 
 
-def sample_paths(shingles: np.ndarray, path: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles sampled at ``path`` by sets of ``size``, as places, and the paths that they lead to."""
+def sample_paths(shingles: np.ndarray, path: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles sampled at ``path`` (one, or one for each) by sets of ``size``, as places, and the paths that they lead to."""
     limit = np.minimum(SAMPLED / np.maximum(size, 1), 1.0) * (2**64 - 2048)
-    drawn = mix((shingles + np.uint64(1)) * _SPREAD ^ np.uint64(path & 0xFFFFFFFFFFFFFFFF))
+    drawn = mix((shingles + np.uint64(1)) * _SPREAD ^ path.view(np.uint64))
     at = np.flatnonzero(drawn < limit.astype(np.uint64))
     return at, drawn[at].view(np.int64)
 
@@ -99,9 +99,18 @@ def text_digest() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
 
 
+def in_lists(values: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values in order of their owner, and where the list of each owner begins and ends."""
+    order = np.argsort(owner, kind="stable")
+    return values[order], np.searchsorted(owner[order], np.arange(owners + 1)).astype(np.int32)
+
+
 def signatures(documents: DataFrame, runs: int) -> DataFrame:
-    """Per document a key of its set of shingles, the set's size and sketch, and the first paths of every run.  Texts without words have no key."""
-    fields = "doc_id long, text_sha256 string, key long, size int, sketch_a long, sketch_b long, paths array<long>"
+    """Per document a key of its set of shingles, the set's size and sketch, the first paths of every run, and the next ones of each.
+
+    Texts without words have no key.
+    """
+    fields = "doc_id long, text_sha256 string, key long, size int, sketch_a long, sketch_b long, paths array<long>, further array<array<long>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,13 +122,20 @@ def signatures(documents: DataFrame, runs: int) -> DataFrame:
                 if len(full):
                     known[0, full] = mix(np.add.reduceat(mix(shingles + np.uint64(7)), begin)).view(np.int64)
                     known[1:, full] = sketches(shingles, begin)
-                found = [sample_paths(shingles, r + 1, size[owner]) for r in range(runs)]
+                found = [sample_paths(shingles, np.array(r + 1), size[owner]) for r in range(runs)]
                 at, path = (np.concatenate(x) for x in zip(*found))
-                order = np.argsort(owner[at], kind="stable")
-                ends = np.searchsorted(owner[at][order], np.arange(len(sets) + 1)).astype(np.int32)
+                path, ends = in_lists(path, owner[at], len(sets))
+                nth, further, parent = np.diff(ends), [path[:0]], [path[:0]]
+                for i in range(nth.max(initial=0)):  # the next samples of the i-th path of every text
+                    own = np.flatnonzero((nth > i)[owner])
+                    at, more = sample_paths(shingles[own], path[ends[owner[own]] + i], size[owner[own]])
+                    further.append(more)
+                    parent.append(ends[owner[own[at]]] + i)
+                lists = pa.ListArray.from_arrays(*map(pa.array, in_lists(np.concatenate(further), np.concatenate(parent), len(path))[::-1]))
                 rows = batch.slice(first, last - first)
                 columns = [rows.column(0), rows.column(1), pa.array(known[0], mask=size == 0), pa.array(size.astype(np.int32)), pa.array(known[1]), pa.array(known[2])]
-                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(path[order]))], names=[f.split()[0] for f in fields.split(", ")])
+                columns += [pa.ListArray.from_arrays(pa.array(ends), x) for x in (pa.array(path), lists)]
+                yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in fields.split(", ")])
 
     return documents.select(F.col("doc_id").cast("long"), text_digest(), "text").mapInArrow(run, fields)
 
@@ -148,11 +164,11 @@ def split_further(large: DataFrame, keys: DataFrame, documents: DataFrame) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, sets in shingle_sets(batch.column(0)):
-                paths = [np.concatenate([sample_paths(s, p, len(s))[1] for p in own]) for s, own in zip(sets, batch.column(1).slice(first, last - first).to_pylist())]
+                paths = [np.concatenate([sample_paths(s, np.array(p), len(s))[1] for p in own]) for s, own in zip(sets, batch.column(1).slice(first, last - first).to_pylist())]
                 again = np.repeat(np.arange(first, last), [len(p) for p in paths])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(paths)), *(batch.column(i).take(pa.array(again)) for i in range(2, 6))], names=["bucket", "key", "size", "sketch_a", "sketch_b"])
 
-    sampled = large.groupBy("key").agg(F.collect_set("bucket").alias("own")).join(keys.drop("paths", "copies"), "key")
+    sampled = large.groupBy("key").agg(F.collect_set("bucket").alias("own")).join(keys.drop("paths", "further", "copies"), "key")
     texts = documents.select(row_key(text_digest()).alias("row_key"), "text")
     return texts.join(sampled, "row_key").select("text", "own", "key", "size", "sketch_a", "sketch_b").mapInArrow(run, fields)
 
@@ -160,7 +176,8 @@ def split_further(large: DataFrame, keys: DataFrame, documents: DataFrame) -> Da
 def buckets(keys: DataFrame, documents: DataFrame) -> DataFrame:
     """Rows (bucket, key, size, sketch) of all buckets to search; none has many more than 2 * SMALL rows."""
     columns = ["bucket", "key", "size", "sketch_a", "sketch_b"]
-    rows, out = keys.select(F.explode("paths").alias("bucket"), *columns[1:]), None
+    rows = keys.select(F.explode(F.arrays_zip("paths", "further")).alias("path"), *columns[1:]).select(F.col("path.paths").alias("bucket"), *columns[1:], "path.further")
+    out = None
     for depth in range(DEPTH + 1):
         large = large_groups(rows, "bucket", SMALL)
         last = large.isEmpty()
@@ -171,7 +188,10 @@ def buckets(keys: DataFrame, documents: DataFrame) -> DataFrame:
         out = done.select(*columns) if out is None else out.unionByName(done.select(*columns))
         if last:
             break
-        rows = stage(split_further(known.where("members is not null"), keys, documents), "paths")
+        large = known.where("members is not null")
+        # The first two samples were drawn while the texts were in hand; very few buckets need more.
+        rows = large.select(F.explode("further").alias("bucket"), *columns[1:]) if depth == 0 else split_further(large, keys, documents)
+        rows = stage(rows, "paths")
     return out
 
 
@@ -282,7 +302,7 @@ def compare(members: DataFrame) -> DataFrame:
 def similar_texts(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, text_sha256, component, n_links): documents of one group of near duplicates share a component; it is null without words."""
     rows = stage(signatures(documents, runs_needed()), "signatures")
-    of_key = [F.first(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "paths")]
+    of_key = [F.first(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "paths", "further")]
     counted = rows.where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min(row_key(F.col("text_sha256"))).alias("row_key"), *of_key)
     keys = stage(counted, "shingle-sets")
     groups = stage(components(candidate_links(buckets(keys, documents))).withColumnRenamed("node", "key"), "candidates")

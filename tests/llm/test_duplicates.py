@@ -61,7 +61,7 @@ def test_large_buckets_are_split_and_compared_in_blocks(spark, monkeypatch):
     base = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join([*base[:i], "new", *base[i + 1 :]])) for i in range(60)]
     monkeypatch.setattr(near_duplicates, "SMALL", 8)
-    monkeypatch.setattr(near_duplicates, "DEPTH", 1)
+    monkeypatch.setattr(near_duplicates, "DEPTH", 2)
     monkeypatch.setattr(near_duplicates, "COMPARED", 7)
     got = near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()
     sets = [shingles(t) for _, t in rows]
