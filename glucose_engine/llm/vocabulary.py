@@ -9,6 +9,7 @@ import sys
 import unicodedata
 from dataclasses import dataclass, field
 from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
@@ -115,19 +116,27 @@ class Vocabulary:
         return out
 
     def merge(self, piece: bytes) -> list[int]:
-        """Encode one piece by merging its bytes, earliest merge first."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        rank, never = self.rank, len(self.merges)
-        ranks = [rank.get(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (first := min(ranks)) < never:
-            i = ranks.index(first)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank.get((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank.get((parts[i], parts[i + 1]), never)
-        return [self.ids[p] for p in parts]
+        """Encode one piece by merging its bytes, earliest merge first and the leftmost of equal ones.
+
+        Possible merges wait in a heap, so time grows with the piece's length and hardly faster.
+        """
+        rank, end = self.rank, len(piece)
+        parts: list[bytes | None] = [piece[i : i + 1] for i in range(end)]
+        before, after = list(range(-1, end)), list(range(1, end + 2))
+        open_ = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank.get(pair)) is not None]
+        heapify(open_)
+        while open_:
+            r, i = heappop(open_)
+            j = after[i]
+            if parts[i] is None or j >= end or rank.get((parts[i], parts[j])) != r:
+                continue  # one of the two has merged with another since
+            parts[i], parts[j] = parts[i] + parts[j], None
+            after[i] = k = after[j]
+            before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and b < end and (r := rank.get((parts[a], parts[b]))) is not None:
+                    heappush(open_, (r, a))
+        return [self.ids[p] for p in parts if p is not None]
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``; special strings stay whole."""

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -43,6 +45,15 @@ def test_the_pipeline_decodes_its_tokens(spark, library):
         assert row.decoded == library.decode(row.tokens, skip_special_tokens=False) == row.text
 
 
+def test_a_very_long_piece_merges_in_time_with_its_length(vocabulary, library):
+    piece = "".join(random.Random(3).choices("etaoinshrdlu", k=300_000))
+    began = time.perf_counter()
+    assert vocabulary.merge(piece[:40_000].encode()) == library.encode(piece[:40_000], add_special_tokens=False).ids
+    short, began = time.perf_counter() - began, time.perf_counter()
+    vocabulary.merge(piece.encode())
+    assert time.perf_counter() - began < 40 * short
+
+
 def test_whole_tokens_and_neighbours(vocabulary):
     encoder = TrieEncoder(vocabulary)
     some = list(vocabulary.ids)[::97]
