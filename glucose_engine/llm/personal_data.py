@@ -8,6 +8,9 @@ and those above a calibrated probability are added.  All of it is DataFrame and
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -145,12 +148,12 @@ def assembled(spans: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(spans))
 
 
-def fit_judge(strict: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees that tell valid spans from failed ones, and the probability from which on they are right.
+def fit_judge(strict: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
+    """Boosted trees that tell valid spans from failed ones, and for each kind the probability from which on they are right.
 
     ``strict`` has matches of the strict patterns with ``valid``.  The trees learn from a sample
-    of three quarters of the values; all spans of the others set the probability.  None if there
-    is nothing to tell apart, or if no probability is precise enough.
+    of three quarters of the values; all spans of the others set the probabilities.  A kind has none if
+    no probability is precise enough for it.  None if there is nothing to tell apart, or if no kind has one.
     """
     strict = strict.withColumns({"label": F.col("valid").cast("double"), "fold": F.pmod(F.xxhash64("value", F.lit(1)), F.lit(4))})
     known = strict.where("fold > 0").dropDuplicates(["kind", "value"]).orderBy(F.xxhash64("value"), "value", "kind").limit(LEARNED)
@@ -159,19 +162,20 @@ def fit_judge(strict: DataFrame) -> tuple[GBTClassificationModel, float] | None:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(learned)
     chance = F.floor(vector_to_array("probability")[1] * 100).cast("int").alias("chance")
-    bins = model.transform(assembled(strict.where("fold = 0"))).groupBy(chance).agg(F.count(F.lit(1)), F.sum("label")).orderBy(F.desc("chance")).collect()
-    threshold, all_, right = None, 0, 0.0
-    for at, n, good in bins:
-        all_, right = all_ + n, right + good
+    bins = model.transform(assembled(strict.where("fold = 0"))).groupBy("kind", chance).agg(F.count(F.lit(1)), F.sum("label")).orderBy(F.desc("chance")).collect()
+    thresholds, seen = {}, {kind: (0, 0.0) for kind in KINDS}
+    for kind, at, n, good in bins:
+        all_, right = seen[kind] = (seen[kind][0] + n, seen[kind][1] + good)
         if right >= PRECISION * all_:
-            threshold = at / 100
-    return None if threshold is None else (model, max(threshold, 0.5))
+            thresholds[kind] = max(at / 100, 0.5)
+    return (model, thresholds) if thresholds else None
 
 
-def added_spans(loose: DataFrame, base: DataFrame, judge: tuple[GBTClassificationModel, float]) -> DataFrame:
+def added_spans(loose: DataFrame, base: DataFrame, judge: tuple[GBTClassificationModel, dict[str, float]]) -> DataFrame:
     """Loose matches that the trees accept: of those that overlap, the likeliest, and none that touches a base span."""
-    model, threshold = judge
-    likely = model.transform(assembled(loose)).withColumn("chance", vector_to_array("probability")[1]).where(F.col("chance") >= threshold)
+    model, thresholds = judge
+    sure = reduce(or_, [(F.col("kind") == kind) & (F.col("chance") >= least) for kind, least in thresholds.items()])
+    likely = model.transform(assembled(loose)).withColumn("chance", vector_to_array("probability")[1]).where(sure)
     every = likely.select("row", "kind", "start", "end", "chance").unionByName(base.select("row", "kind", "start", "end", F.lit(2.0).alias("chance")))
     # Spans that overlap, directly or through others, form an island; base spans win theirs.
     order = Window.partitionBy("row").orderBy("start", "end", "kind", "chance")

@@ -72,6 +72,10 @@ def test_all_spans_kept_back_set_the_probability(spark, monkeypatch):
         rows = [("phone", f"+1 555 {i:07d}" if i % 3 else f"+1 {i:04d}", "", "", i % 3 > 0 and i % 100 >= failing) for i in range(3000)]
         judge = personal_data.fit_judge(spark.createDataFrame(rows, "kind string, value string, left string, right string, valid boolean"))
         assert (judge is not None) == precise
+    # Addresses, which never fail, don't make up for imprecise phone numbers.
+    rows += [("email", f"someone{i}@example.org", "", "", True) for i in range(9000)]
+    _, thresholds = personal_data.fit_judge(spark.createDataFrame(rows, "kind string, value string, left string, right string, valid boolean"))
+    assert set(thresholds) == {"email"}
 
 
 def test_shards_are_even_gapless_and_reproducible(spark):
