@@ -10,7 +10,7 @@ than recomputing the grid.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucose_engine.models import store
+from glucose_engine.operators.numbering import number_rows
 from glucose_engine.operators.splits import stratified_split
 from glucose_engine.plans.datasets import (
     CANONICAL_FEATURES,
     RISK_LABEL,
     SEQ_FEATURES,
     TAB_FEATURES,
+    build_forecast_sequences,
     build_ordered_split_tags,
     build_risk_tabular_rows,
     build_sequence_feature_stats,
@@ -32,7 +34,7 @@ from glucose_engine.plans.datasets import (
     tagged_sequences,
 )
 from glucose_engine.plans.grid import stored_device_grid
-from glucose_engine.settings import job_dir
+from glucose_engine.settings import LOW_MG_DL, job_dir
 
 CLASSES = [0, 1, 2]
 # Rows weigh by the inverse share of their class to this power: 0 ignores rare classes, 1 makes all classes equal.
@@ -103,6 +105,80 @@ def train_forecaster(spark: SparkSession, data_dir: str, reg_param: float = 1e-4
     )
 
 
+# ---------------------------------------------------------------- hypoglycaemia alarm
+
+
+def best_threshold(scored: DataFrame) -> float | None:
+    """The probability (in hundredths) from which on alarms have the highest F1 score; None without a positive row."""
+    bins = scored.groupBy(F.floor(F.col("chance") * 100).alias("at")).agg(F.sum("target_hypo"), F.count(F.lit(1))).orderBy(F.desc("at")).collect()
+    positives, found, alarms, best = sum(hits for _, hits, _ in bins), 0.0, 0, (0.0, None)
+    for at, hits, n in bins:
+        found, alarms = found + hits, alarms + n
+        best = max(best, (2 * found / (alarms + positives), at / 100), key=lambda x: x[0])
+    return best[1]
+
+
+def alarm_chance(model, rows: DataFrame, manifest: dict) -> DataFrame:
+    """Adds ``chance`` of a low glucose and ``alarm`` to rows with a window ``seq``."""
+    scaled = rows.withColumn("features", array_to_vector(scaled_window(F.col("seq"), manifest["means"], manifest["scales"])))
+    scored = model.transform(scaled).withColumn("chance", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    return scored.withColumn("alarm", F.coalesce(F.floor(F.col("chance") * 100) / 100 >= F.lit(manifest["threshold"]).cast("double"), F.lit(False)))
+
+
+def load_hypo_alarm(spark: SparkSession, folder: str) -> tuple[GBTClassificationModel, dict]:
+    manifest = store.read_manifest(spark, folder)
+    store.check_features(manifest, SEQ_FEATURES)
+    return GBTClassificationModel.load(f"{folder}/model"), manifest
+
+
+def train_hypo_alarm(sequences: DataFrame, folder: str, work: str) -> DataFrame:
+    """Train an alarm for low glucose half an hour ahead, save it in ``folder`` and report what it finds in later rows.
+
+    Of each patient's sequences the latest fifth are test rows.  Trees learn from the first four fifths of the others;
+    the last fifth of these sets the threshold, or all of them if it has no low glucose.  Fails without sequences.
+    """
+    spark = sequences.sparkSession
+    numbered = number_rows(sequences, ["patient_id"], [F.desc("ts")], F.to_date("ts"), True, "from_end")
+    counts = sequences.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    tests = F.ceil(F.col("n") / 5)
+    part = F.when(F.col("from_end") <= tests, "test").when(F.col("from_end") <= tests + F.ceil((F.col("n") - tests) / 5), "choice").otherwise("train")
+    rows = _materialize(numbered.join(counts, "patient_id").select("patient_id", "ts", "seq", "target_hypo", part.alias("part")), work)
+    if rows.isEmpty():
+        raise ValueError("no sequences to learn an alarm from")
+    known = rows.where("part <> 'test'")
+    stats = {r.position: r for r in build_sequence_feature_stats(known).collect()}
+    manifest = {"features": SEQ_FEATURES, "means": [stats[i].mean or 0.0 for i in range(len(SEQ_FEATURES))], "scales": [stats[i].scale or 1.0 for i in range(len(SEQ_FEATURES))], "threshold": None}
+    learned = known.where("part = 'train'")
+    if learned.where("target_hypo = 1").isEmpty():
+        learned = known
+    if not known.where("target_hypo = 1").isEmpty():
+        scaled = learned.select("target_hypo", array_to_vector(scaled_window(F.col("seq"), manifest["means"], manifest["scales"])).alias("features"))
+        model = GBTClassifier(labelCol="target_hypo", maxIter=15, maxDepth=4, seed=42).fit(scaled)
+        choice = alarm_chance(model, known.where("part = 'choice'"), manifest)
+        manifest["threshold"] = best_threshold(choice) or best_threshold(alarm_chance(model, known, manifest))
+        model.write().overwrite().save(f"{folder}/model")
+    store.write_manifest(spark, folder, manifest)
+    test = rows.where("part = 'test'")
+    if manifest["threshold"] is None:
+        test = test.withColumn("alarm", F.lit(False))
+    else:
+        saved, manifest = load_hypo_alarm(spark, folder)
+        test = alarm_chance(saved, test, manifest)
+    hypo, low = F.col("target_hypo") == 1, F.col("seq")[11][0] < LOW_MG_DL
+    share = lambda of, among: F.coalesce(F.try_divide(F.count_if(of & among), F.count_if(among)), F.lit(0.0))
+    return test.agg(
+        F.lit(known.count()).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"), F.count_if(hypo).alias("n_hypo"),
+        F.lit(manifest["threshold"]).cast("double").alias("threshold"),
+        share(F.col("alarm"), hypo).alias("recall"), share(hypo, F.col("alarm")).alias("precision"), share(low, hypo).alias("base_recall"), share(hypo, low).alias("base_precision"),
+    )
+
+
+def hypo_alarm_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarm's training job: one row of counts, threshold, and recall and precision beside those of a fixed limit."""
+    folder = store.model_dir(store.models_root(spark, data_dir), store.HYPO_ALARM)
+    return train_hypo_alarm(build_forecast_sequences(stored_device_grid(spark, data_dir)), folder, job_dir(spark, data_dir, "work", "hypo_sequences"))
+
+
 def load_forecaster(spark: SparkSession, folder: str) -> tuple[LinearRegressionModel, dict]:
     manifest = store.read_manifest(spark, folder)
     return LinearRegressionModel.load(f"{folder}/model"), manifest

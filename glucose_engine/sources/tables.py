@@ -18,10 +18,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in the file system that Spark finds for it."""
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The path and the file system that Spark finds for it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+    return target, target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target, files = _located(spark, path)
+    return files.exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any storage that Spark reads."""
+    target, files = _located(spark, path)
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:

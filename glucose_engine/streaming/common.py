@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucose_engine import schemas
-from glucose_engine.sources.tables import read_if_present
+from glucose_engine.sources.tables import is_folder, read_if_present
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -23,7 +21,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 

@@ -32,6 +32,15 @@ def test_posts_are_appended_once(spark, sf001, job, name):
         assert (accepted, rejected) == (decided.where("not rejected").count(), decided.where("rejected").count())
 
 
+def test_posts_are_split_into_valid_and_quarantined(spark, sf001):
+    checked = publishing.validate_entries(spark, sf001)
+    written, entries = spark.read.parquet(job_dir(spark, sf001, "entries")), read_table(spark, sf001, "diary_entries")
+    assert written.select(*entries.columns).exceptAll(entries).isEmpty() and written.count() == entries.count()
+    quarantined = written.where("not valid")
+    assert 0 < quarantined.count() == checked.where("size(violations) > 0").count() < entries.count()
+    assert quarantined.where("size(violations) = 0").isEmpty()
+
+
 def test_accounts_are_written(spark, sf001):
     decided, users = publishing.register_users(spark, sf001), read_table(spark, sf001, "app_users")
     written = spark.read.parquet(job_dir(spark, sf001, "registration", "app_users"))

@@ -1,10 +1,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from glucose_engine.plans import reports
+from glucose_engine.plans import ingest, reports
 from glucose_engine.sources.tables import read_table
+from glucose_engine.streaming import diary
 from glucose_engine.streaming import reports as streams
 
 
@@ -35,6 +37,29 @@ def test_recent_series_stream_equals_batch_across_restart(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("run", [diary.stream_diary_ingest, diary.stream_score_on_arrival, streams.stream_recent_series, streams.stream_activity_summary])
+def test_streams_read_part_files_from_any_path(spark, sf001, scratch, run):
+    for name in ("app_users", "readings", "meals", "exercise_log", "sleep_log", "diary_entries", "device_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    from_file, from_url = run(spark, sf001), run(spark, f"file:{scratch}")
+    key = from_file.columns[0]
+    assert from_file.count() and same_keys(from_file, from_url, key)
+    assert same_keys(from_url, run(spark, f"file:{scratch}"), key)  # goes on from its checkpoint
+
+
+def same_keys(a, b, key):
+    return sorted(r[0] for r in a.select(key).collect()) == sorted(r[0] for r in b.select(key).collect())
+
+
+def test_streamed_posts_are_decided_as_in_a_batch(spark, sf001):
+    streamed = diary.stream_diary_ingest(spark, sf001)
+    entries, users = (read_table(spark, sf001, name) for name in ("diary_entries", "app_users"))
+    for form, (_, decide) in ingest.FORMS.items():
+        columns = ["entry_id", "user_id", "rejected", "reason"]
+        own, batch = streamed.where(F.col("form") == form).select(*columns), decide(entries, users).select(*columns)
+        assert own.exceptAll(batch).isEmpty() and batch.exceptAll(own).isEmpty()
+
+
 def test_activity_stream_equals_batch_without_late_rows(spark, sf001):
     import datetime as dt
 
