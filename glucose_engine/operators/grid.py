@@ -1,19 +1,11 @@
-"""The regular per-patient time grid and its window features.
+"""Slots of the regular time grid.
 
-Slots are identified by an integer index: minutes since 1970-01-01 divided by
-the step.  Every grid feature is computed over one window specification,
-``partitionBy(patient_id).orderBy(slot)``, so the whole grid needs a single
-exchange on ``patient_id``; the grid is gap-free, so minute frames become row
-frames (60 minutes = 12 slots).
-
-Intervals (sleep, temporary basal) become +1/-1 deltas at their first and
-one-past-last covered slot, summed over a running frame, so a long interval
-costs two rows rather than one row per covered slot.
+A slot is an integer index: minutes since 1970-01-01 divided by the step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from glucose_engine.functions.timecols import epoch_micros, from_epoch_micros
@@ -43,35 +35,3 @@ def on_slot(ts: Column | str, step_minutes: int) -> Column:
 def slot_time(idx: Column | str, step_minutes: int) -> Column:
     c = F.col(idx) if isinstance(idx, str) else idx
     return from_epoch_micros(c * F.lit(slot_micros(step_minutes)))
-
-
-def dedup_latest(df: DataFrame, keys: list[str], payload: list[str], order: str = "event_id") -> DataFrame:
-    """One row per key: the payload of the row with the highest ``order`` (nulls included).
-
-    ``order`` must be unique within a key, so the per-column results all come
-    from the same row.  Scalar ``max_by`` buffers keep it a hash aggregate that
-    collapses repeats map-side before the shuffle.
-    """
-    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in payload])
-
-
-def trailing(col: str, slots: int, fn=F.sum) -> Column:
-    """Aggregate over the left-open frame of ``slots`` slots ending at the current one."""
-    w = Window.partitionBy("patient_id").orderBy("slot").rowsBetween(-(slots - 1), 0)
-    return fn(col).over(w)
-
-
-def running(col: str, fn=F.sum) -> Column:
-    w = Window.partitionBy("patient_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    return fn(col).over(w)
-
-
-def carry_forward(col: str) -> Column:
-    w = Window.partitionBy("patient_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(col, ignorenulls=True).over(w)
-
-
-def shifted(col: str, k: int) -> Column:
-    """The value ``k`` slots later (k > 0) or earlier (k < 0) on the same patient's grid."""
-    w = Window.partitionBy("patient_id").orderBy("slot")
-    return F.lead(col, k).over(w) if k > 0 else F.lag(col, -k).over(w)

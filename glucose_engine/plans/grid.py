@@ -4,24 +4,24 @@
 and slot: interpolated glucose, trailing event sums, basal state, sleep flag,
 time-of-day encoding, weight and the 30-minute-ahead target with its class.
 
-Plan shape: the export is scanned once per source; repeats are collapsed by
-aggregates (map-side first, so a patient that re-uploads its history costs one
-row per time after the first stage); all per-slot rows are unioned, hashed on
-``patient_id`` once and combined per slot; every window feature then runs on
-that single partitioning.  Patients are independent: no value ever crosses a
-patient boundary.
+Plan shape: the export is scanned once, and its distinct rows are stored.  Measured
+slots find their neighbours by day and fill the gaps up to them.  Window features run on
+segments of a patient's record; each segment takes over the basal rate and the open
+intervals of earlier ones, so no task holds a whole record.  Patients are independent:
+no value ever crosses a patient boundary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucose_engine.functions import labels, timecols
 from glucose_engine.operators import grid as G
+from glucose_engine.operators.runs import with_neighbours
 from glucose_engine.settings import GRID_STEP_MINUTES, HORIZON_STEPS, job_dir
 from glucose_engine.sources.device import parse_device_events, read_device_events
-from glucose_engine.sources.tables import read_if_present
+from glucose_engine.sources.tables import read_if_present, written_once
 
 ALL_PARTS = frozenset({"events", "basal", "sleep", "labels"})
 
@@ -39,251 +39,215 @@ GRID_COLUMNS = [
 ]
 
 
-# Event kinds of the keyed single pass.
+# What an export row means for the grid.
 _GLUCOSE, _EVENT, _BASAL, _SLEEP, _TEMP, _OTHER = "g", "e", "b", "s", "t", "x"
 _EVENT_CATEGORIES = ["meal", "bolus", "exercise", "basis_steps"]
+#: Least number of slots that one task handles together: a week of 5-minute slots.
+SEGMENT_SLOTS = 2016
 
 
-def _keyed_rows(parsed: DataFrame, step: int, parts) -> DataFrame:
-    """Every export row tagged with its role on the grid and a de-duplication key.
+def _distinct_rows(parsed: DataFrame, step: int, parts) -> DataFrame:
+    """The export rows that matter for ``parts``, one for each kind, category and time of a patient.
 
-    Glucose rows key on their own ``ts``; meal, bolus, exercise and step rows on
-    an on-slot ``event_time``; numeric basal rows likewise; sleep and temporary
-    basal intervals keep one row each (keyed by event_id).  Rows that play no
-    part keep only the patient, for the weight of its first export row.
+    The highest ``event_id`` wins; ids are unique, so every ``max_by`` reads the same row, and scalar
+    buffers let repeats collapse before the shuffle.  Intervals count by their bounds, however often
+    they were uploaded.  Rows without a part in the grid only tell the weight of a patient's first row.
     """
-    cat = F.col("category")
-    et = F.col("event_time")
-    on = G.on_slot(et, step)
-    kind = F.when((cat == "glucose_level") & F.col("ts").isNotNull(), F.lit(_GLUCOSE))
+    category, time = F.col("category"), F.col("event_time")
+    nap = category == "basis_sleep"
+    begin, end = F.when(nap, F.col("tbegin")).otherwise(F.col("ts_begin")), F.when(nap, F.col("tend")).otherwise(F.col("ts_end"))
+    bounded, on = begin.isNotNull() & end.isNotNull(), time.isNotNull() & G.on_slot(time, step)
+    kind = F.when((category == "glucose_level") & F.col("ts").isNotNull(), _GLUCOSE)
     if "events" in parts:
-        kind = kind.when(cat.isin(_EVENT_CATEGORIES) & et.isNotNull() & on, F.lit(_EVENT))
+        kind = kind.when(category.isin(_EVENT_CATEGORIES) & on, _EVENT)
     if "basal" in parts:
-        kind = kind.when((cat == "basal") & et.isNotNull() & F.col("value").isNotNull() & on, F.lit(_BASAL))
-        kind = kind.when(
-            (cat == "temp_basal") & F.col("ts_begin").isNotNull() & F.col("ts_end").isNotNull(), F.lit(_TEMP)
-        )
+        kind = kind.when((category == "basal") & F.col("value").isNotNull() & on, _BASAL).when((category == "temp_basal") & bounded, _TEMP)
     if "sleep" in parts:
-        kind = kind.when(
-            (cat == "sleep") & F.col("ts_begin").isNotNull() & F.col("ts_end").isNotNull(), F.lit(_SLEEP)
-        ).when((cat == "basis_sleep") & F.col("tbegin").isNotNull() & F.col("tend").isNotNull(), F.lit(_SLEEP))
-    kind = kind.otherwise(F.lit(_OTHER))
-    k = F.col("kind")
-    start = (
-        F.when(k == _GLUCOSE, F.col("ts"))
-        .when(k.isin(_EVENT, _BASAL), et)
-        .when((k == _SLEEP) & (cat == "basis_sleep"), F.col("tbegin"))
-        .when(k.isin(_SLEEP, _TEMP), F.col("ts_begin"))
-    )
-    end = F.when((k == _SLEEP) & (cat == "basis_sleep"), F.col("tend")).when(k.isin(_SLEEP, _TEMP), F.col("ts_end"))
-    rows = parsed.withColumn("kind", kind)
+        kind = kind.when(category.isin("sleep", "basis_sleep") & bounded, _SLEEP)
+    rows = parsed.withColumn("kind", kind.otherwise(_OTHER))
     if "labels" not in parts:
-        rows = rows.where(k != _OTHER)
+        rows = rows.where(F.col("kind") != _OTHER)
+    interval = F.col("kind").isin(_SLEEP, _TEMP)
+    keyed = rows.select(
+        "patient_id", "kind", "event_id", "value", "carbs", "bwz_carb_input", "intensity", "weight",
+        F.when(F.col("kind") == _EVENT, category).alias("category"),
+        F.when(F.col("kind") == _GLUCOSE, F.col("ts")).when(interval, begin).when(F.col("kind") != _OTHER, time).alias("t"),
+        F.when(interval, end).alias("t_end"),
+    )
+    return keyed.groupBy("patient_id", "kind", "category", "t", "t_end").agg(
+        *[F.max_by(c, "event_id").alias(c) for c in ["value", "carbs", "bwz_carb_input", "intensity"]],
+        F.min_by("weight", "event_id").alias("weight"),
+        F.min("event_id").alias("first_id"),
+    )
+
+
+def _spans(rows: DataFrame, step: int) -> DataFrame:
+    """Per patient with glucose: first and last slot, weight, and whether its times are all one step apart."""
+    width = F.lit(G.slot_micros(step))
+    at = F.when(F.col("kind") == _GLUCOSE, timecols.epoch_micros("t"))
+    found = rows.groupBy("patient_id").agg(
+        F.count(at).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"),
+        F.min(F.pmod(at, width)).alias("least"), F.max(F.pmod(at, width)).alias("most"),
+        F.min_by("weight", "first_id").alias("weight"),
+    )
+    even = (F.col("n") >= 3) & (F.col("least") == F.col("most")) & (F.col("last") - F.col("first") == (F.col("n") - 1) * width)
+    return found.where("n > 0").select(
+        "patient_id", "weight", even.alias("even"),
+        F.floor(F.col("first") / width).alias("lo"), F.floor(F.col("last") / width).alias("hi"),
+    )
+
+
+def _measured(rows: DataFrame, spans: DataFrame, step: int) -> DataFrame:
+    """The slots with a measured value, each with the stretch ``since``..``until`` of slots that it fills.
+
+    A value fills the slots up to the next one; a patient's first value also those before it.
+    """
+    known = rows.where((F.col("kind") == _GLUCOSE) & F.col("value").isNotNull()).drop("weight").join(spans, "patient_id")
+    slot = G.slot_floor("t", step)
+    known = known.where(F.col("even") | G.on_slot("t", step)).select(
+        "patient_id", "weight", "lo", "hi", "value", slot.alias("slot"), G.slot_time(slot, step).alias("ts")
+    )
+    return with_neighbours(known, "patient_id", "ts", ["slot", "value"]).withColumns({
+        "since": F.when(F.col("before").isNull(), F.col("lo")).otherwise(F.col("slot")),
+        "until": F.when(F.col("after").isNull(), F.col("hi")).otherwise(F.col("after.slot") - 1),
+    })
+
+
+def _filled(measured: DataFrame) -> DataFrame:
+    """Every slot with its glucose: linear between measured slots, level before the first and after the last."""
+    slots = measured.select("*", F.explode(F.sequence("since", "until")).alias("at"))
+    passed, gap = F.col("at") - F.col("slot"), F.col("after.slot") - F.col("slot")
+    between = F.col("value") + (F.col("after.value") - F.col("value")) * passed.cast("double") / gap.cast("double")
+    level = (passed <= 0) | F.col("after").isNull()
+    return slots.select(
+        "patient_id", "weight", F.when(level, F.col("value")).otherwise(between).alias("glucose"),
+        (passed != 0).alias("is_interpolated"), F.col("at").alias("slot"),
+    )
+
+
+def _changes(rows: DataFrame, spans: DataFrame, step: int) -> DataFrame:
+    """What happens at single slots of the grid: events, basal rates, and +1 or -1 where an interval begins or has ended."""
+    kind, category = F.col("kind"), F.col("category")
+    rows = rows.where(~kind.isin(_GLUCOSE, _OTHER)).drop("weight").join(spans, "patient_id")
+    interval = kind.isin(_SLEEP, _TEMP)
+    first = F.when(interval, F.greatest(G.slot_ceil("t", step), F.col("lo"))).otherwise(G.slot_floor("t", step))
+    last = F.when(interval, F.least(G.slot_floor("t_end", step), F.col("hi"))).otherwise(first)
+    rows = rows.withColumns({"first": first, "last": last}).where("first between lo and hi and first <= last")
+    begun = F.struct(F.col("first").alias("slot"), F.lit(1).alias("change"))
+    ended = F.struct((F.col("last") + 1).alias("slot"), F.lit(-1).alias("change"))
+    rows = rows.select("*", F.explode(F.when(interval, F.array(begun, ended)).otherwise(F.array(begun))).alias("e"))
     return rows.select(
-        "patient_id",
-        "kind",
-        F.when(k.isin(_GLUCOSE, _EVENT), cat).alias("cat"),
-        start.alias("t"),
-        F.when(k.isin(_SLEEP, _TEMP), F.col("event_id")).alias("iv_id"),
-        end.alias("t_end"),
-        "event_id",
-        "value",
-        "carbs",
-        "bwz_carb_input",
-        "intensity",
-        "weight",
+        "patient_id", "e.slot",
+        F.when(category == "meal", F.col("carbs")).alias("carbs"),
+        F.when(category == "bolus", F.col("bwz_carb_input")).alias("bolus"),
+        F.when(category == "exercise", F.col("value")).alias("exercise"),
+        F.when(category == "exercise", F.col("intensity")).alias("intensity"),
+        F.when(category == "basis_steps", F.col("value")).alias("steps"),
+        F.when(kind == _BASAL, F.col("value")).alias("basal"),
+        F.when(kind == _SLEEP, F.col("e.change")).alias("sleeps"),
+        F.when(kind == _TEMP, F.col("e.change")).alias("temps"),
+    )
+
+
+def _handed_on(changes: DataFrame, spans: DataFrame, size: int) -> DataFrame:
+    """What each segment takes over from earlier ones, as a row at its first slot: the basal rate and open intervals."""
+    segments = spans.select("patient_id", F.explode(F.sequence(F.floor(F.col("lo") / size), F.floor(F.col("hi") / size))).alias("segment"))
+    changes = changes.select("patient_id", "slot", "basal", "sleeps", "temps", F.floor(F.col("slot") / size).alias("segment"))
+    ends = changes.unionByName(segments, allowMissingColumns=True).groupBy("patient_id", "segment").agg(
+        F.max_by("basal", F.when(F.col("basal").isNotNull(), F.col("slot"))).alias("basal"), F.sum("sleeps").alias("sleeps"), F.sum("temps").alias("temps")
+    )
+    earlier = Window.partitionBy("patient_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select(
+        "patient_id", "segment", (F.col("segment") * size).alias("slot"), F.last("basal", ignorenulls=True).over(earlier).alias("held_basal"),
+        F.sum("sleeps").over(earlier).alias("sleeps"), F.sum("temps").over(earlier).alias("temps"),
     )
 
 
+def _in_segments(frame: DataFrame, size: int, back: int = 0, ahead: int = 0) -> DataFrame:
+    """Rows by segment, with copies for the segment before or after that looks ``back`` or ``ahead`` at them."""
+    own, offset = F.floor(F.col("slot") / size), F.pmod("slot", F.lit(size))
+    readers = F.array(own, F.when(offset < back, own - 1), F.when(offset >= size - ahead, own + 1))
+    return frame.select("*", F.explode(F.array_compact(readers)).alias("segment"))
+
+
 def build_device_grid(
     parsed: DataFrame,
     step_minutes: int = GRID_STEP_MINUTES,
     horizon_steps: int = HORIZON_STEPS,
     parts: frozenset[str] | set[str] = ALL_PARTS,
+    segment_slots: int = SEGMENT_SLOTS,
 ) -> DataFrame:
     """The labelled grid; ``parts`` limits which feature groups are built.
 
-    Always present: patient_id, slot, ts, glucose, is_interpolated.  One scan
-    of the export, one de-duplicating aggregate (partial, then final), one hash
-    exchange on patient_id; slot generation, per-slot combination and all
-    window features then run inside that partitioning.
+    Always present: patient_id, slot, ts, glucose, is_interpolated.  The export is scanned once; its
+    distinct rows are written to shared storage.  ``segment_slots`` sets how much of a record one task
+    handles; it is raised to the longest window and never changes the result.
     """
     step = step_minutes
-    smic = G.slot_micros(step)
-    keyed = _keyed_rows(parsed, step, parts)
-
-    # 1. collapse repeats: highest event_id per key; the first export row's weight per key
-    # (event ids are unique, so per-column max_by all read the same winning row; scalar
-    # buffers keep this a hash aggregate with map-side partial results)
-    payload = ["value", "carbs", "bwz_carb_input", "intensity", "t_end"]
-    dedup = keyed.groupBy("patient_id", "kind", "cat", "t", "iv_id").agg(
-        *[F.max_by(c, "event_id").alias(c) for c in payload],
-        F.min_by("weight", "event_id").alias("first_weight"),
-        F.min("event_id").alias("first_id"),
-    )
-
-    # 2. one exchange on patient_id; per-patient glucose statistics as whole-partition windows
-    rows = dedup.repartition("patient_id")
-    whole = G.Window.partitionBy("patient_id")
-    is_g = F.col("kind") == _GLUCOSE
-    micros = timecols.epoch_micros("t")
-    g_mic = F.when(is_g, micros)
-    phase = F.when(is_g, F.pmod(micros, F.lit(smic)))
-    n_g = F.count(F.when(is_g, F.lit(1))).over(whole)
-    min_t = F.min(g_mic).over(whole)
-    max_t = F.max(g_mic).over(whole)
-    regular = (n_g >= 3) & (F.min(phase).over(whole) == F.max(phase).over(whole)) & (
-        (max_t - min_t) == (n_g - 1) * F.lit(smic)
-    )
-    value = F.col("value")
-    exact = is_g & (F.pmod(micros, F.lit(smic)) == 0)
-    rows = rows.select(
-        "*",
-        regular.alias("regular"),
-        F.floor(min_t / F.lit(smic)).cast("long").alias("lo"),
-        F.floor(max_t / F.lit(smic)).cast("long").alias("hi"),
-        (is_g & (micros == min_t)).alias("is_first"),
-        F.max((is_g & value.isNotNull()).cast("int")).over(whole).alias("any_value"),
-        F.max((exact & value.isNotNull()).cast("int")).over(whole).alias("any_exact"),
-        F.min_by("first_weight", "first_id").over(whole).alias("weight"),
-    ).where(F.when(F.col("regular"), F.col("any_value")).otherwise(F.col("any_exact")) == 1)
-
-    # 3. each row becomes the slot rows it contributes to (the first glucose row also emits every slot)
-    rows = rows.select(
-        "patient_id", "regular", "weight", "kind", "cat", "is_first", "lo", "hi",
-        G.slot_floor("t", step).alias("own"),
-        exact.alias("exact"),
-        value.alias("v"),
-        F.col("carbs").alias("c"),
-        F.col("bwz_carb_input").alias("b"),
-        F.col("intensity").alias("i"),
-        G.slot_ceil("t", step).alias("iv_first"),
-        G.slot_floor(F.col("t_end"), step).alias("iv_last"),
-        (F.col("t_end") >= F.col("t")).alias("iv_forward"),
-    )
-    nul = F.lit(None).cast("double")
-    nul_i = F.lit(None).cast("int")
-    kind = F.col("kind")
-    cat = F.col("cat")
-
-    def entry(slot, is_slot, g_exact=nul, g_any=nul, carbs=nul, bolus=nul, ex_min=nul, ex_int=nul, steps=nul,
-              basal=nul, d_sleep=nul_i, d_temp=nul_i):
-        return F.struct(
-            slot.cast("long").alias("slot"), F.lit(is_slot).alias("is_slot"), g_exact.alias("g_exact"),
-            g_any.alias("g_any"), carbs.alias("ev_carbs"), bolus.alias("ev_bolus"), ex_min.alias("ev_ex_minutes"),
-            ex_int.alias("ev_ex_intensity"), steps.alias("ev_steps"), basal.alias("ev_basal"),
-            d_sleep.alias("d_sleep"), d_temp.alias("d_temp"),
-        )
-
-    own = F.col("own")
-    v = F.col("v")
-    g_entry = entry(own, 0, g_exact=F.when(F.col("exact"), v), g_any=v)
-    slot_entries = F.transform(F.sequence(F.col("lo"), F.col("hi")), lambda s: entry(s, 1))
-    iv_ok = F.col("iv_forward") & (F.col("iv_first") <= F.col("iv_last"))
-    first_iv, after_iv = F.col("iv_first"), F.col("iv_last") + 1
-    one, neg = F.lit(1), F.lit(-1)
-    event = entry(
-        own, 0,
-        carbs=F.when(cat == "meal", F.col("c")),
-        bolus=F.when(cat == "bolus", F.col("b")),
-        ex_min=F.when(cat == "exercise", v),
-        ex_int=F.when(cat == "exercise", F.col("i")),
-        steps=F.when(cat == "basis_steps", v),
-    )
-    entries = (
-        F.when((kind == _GLUCOSE) & F.col("is_first"), F.concat(F.array(g_entry), slot_entries))
-        .when(kind == _GLUCOSE, F.array(g_entry))
-        .when(kind == _EVENT, F.array(event))
-        .when(kind == _BASAL, F.array(entry(own, 0, basal=v)))
-        .when((kind == _SLEEP) & iv_ok, F.array(entry(first_iv, 0, d_sleep=one), entry(after_iv, 0, d_sleep=neg)))
-        .when((kind == _TEMP) & iv_ok, F.array(entry(first_iv, 0, d_temp=one), entry(after_iv, 0, d_temp=neg)))
-    )
-    exploded = rows.select("patient_id", "regular", "weight", F.explode(entries).alias("e")).select(
-        "patient_id", "regular", "weight", "e.*"
-    )
-
-    # 4. one row per patient and slot (the hash partitioning on patient_id already clusters it)
-    per_slot = exploded.groupBy("patient_id", "slot").agg(
-        F.max("is_slot").alias("is_slot"),
-        F.max("regular").alias("regular"),
-        F.max("weight").alias("weight"),
-        F.max("g_exact").alias("g_exact"),
-        F.max("g_any").alias("g_any"),
-        *[F.max(c).alias(c) for c in
-          ["ev_carbs", "ev_bolus", "ev_ex_minutes", "ev_ex_intensity", "ev_steps", "ev_basal"]],
-        F.sum("d_sleep").alias("d_sleep"),
-        F.sum("d_temp").alias("d_temp"),
-    ).withColumn(
-        "g_set",
-        F.when(F.col("is_slot") == 1, F.when(F.col("regular"), F.col("g_any")).otherwise(F.col("g_exact"))),
+    rows = written_once(_distinct_rows(parsed, step, parts), "device_rows")
+    spans = _spans(rows, step)
+    grid = _filled(_measured(rows, spans, step))
+    if not parts:
+        return grid.withColumn("ts", G.slot_time("slot", step))
+
+    reach = max([*CARB_WINDOWS.values(), *BOLUS_WINDOWS.values(), EXERCISE_MINUTES, STEPS_MINUTES]) // step
+    size = max(segment_slots, reach, horizon_steps)
+    changes = _changes(rows, spans, step)
+    happened = ["carbs", "bolus", "exercise", "intensity", "steps"]
+    pieces = _in_segments(grid, size, back=horizon_steps if "labels" in parts else 0)
+    if "events" in parts:
+        pieces = pieces.unionByName(_in_segments(changes.select("patient_id", "slot", *happened), size, ahead=reach), allowMissingColumns=True)
+    if parts & {"basal", "sleep"}:
+        states = _in_segments(changes.select("patient_id", "slot", "basal", "sleeps", "temps"), size)
+        states = states.unionByName(_handed_on(changes, spans, size), allowMissingColumns=True)
+        pieces = pieces.unionByName(states, allowMissingColumns=True)
+    counted = [c for c in pieces.columns if c in ("sleeps", "temps")]
+    single = [c for c in pieces.columns if c not in ("patient_id", "segment", "slot", *counted)]
+    slots = pieces.repartition("patient_id", "segment").groupBy("patient_id", "segment", "slot").agg(
+        *[F.max(c).alias(c) for c in single], *[F.sum(c).alias(c) for c in counted]
     )
 
-    # 5. windows: next known value (descending), then running state (ascending), then slot-only frames
-    desc = G.Window.partitionBy("patient_id").orderBy(F.col("slot").desc()).rowsBetween(G.Window.unboundedPreceding, 0)
-    asc = G.Window.partitionBy("patient_id").orderBy("slot").rowsBetween(G.Window.unboundedPreceding, 0)
-    known_slot = F.when(F.col("g_set").isNotNull(), F.col("slot"))
-    g = per_slot.select(
-        "*",
-        F.last("g_set", ignorenulls=True).over(desc).alias("__v1"),
-        F.last(known_slot, ignorenulls=True).over(desc).alias("__i1"),
-    ).select(
-        "*",
-        F.last("g_set", ignorenulls=True).over(asc).alias("__v0"),
-        F.last(known_slot, ignorenulls=True).over(asc).alias("__i0"),
-        (F.coalesce(F.sum("d_sleep").over(asc), F.lit(0)) > 0).alias("__asleep"),
-        (F.coalesce(F.sum("d_temp").over(asc), F.lit(0)) > 0).alias("__temp"),
-    ).where(F.col("is_slot") == 1)
-    v0, v1, i0, i1 = F.col("__v0"), F.col("__v1"), F.col("__i0"), F.col("__i1")
-    between = v0 + (v1 - v0) * (F.col("slot") - i0).cast("double") / (i1 - i0).cast("double")
-    glucose = (
-        F.when(F.col("g_set").isNotNull(), F.col("g_set"))
-        .when(i0.isNotNull() & i1.isNotNull(), between)
-        .when(i0.isNotNull(), v0)
-        .otherwise(v1)
-    )
+    order = Window.partitionBy("patient_id", "segment").orderBy("slot")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
 
-    def per(minutes: int) -> int:
-        return minutes // step
+    def trailing(column: str | Column, minutes: int, fn=F.sum) -> Column:
+        return fn(column).over(order.rangeBetween(1 - minutes // step, 0))
 
-    # features are added in a few wide selects (chained withColumn re-analyses the plan each time)
-    cols = [
-        "patient_id", "slot", "weight", "g_set",
-        glucose.alias("glucose"),
-        F.col("g_set").isNull().alias("is_interpolated"),
-        G.slot_time("slot", step).alias("ts"),
-    ]
+    features = {"ts": G.slot_time("slot", step)}
     if "events" in parts:
-        cols += [G.trailing("ev_carbs", per(m)).alias(n) for n, m in CARB_WINDOWS.items()]
-        cols += [G.trailing("ev_bolus", per(m)).alias(n) for n, m in BOLUS_WINDOWS.items()]
-        cols += [
-            G.trailing("ev_ex_minutes", per(EXERCISE_MINUTES)).alias("exercise_1h"),
-            G.trailing("ev_ex_intensity", per(EXERCISE_MINUTES), F.avg).alias("exercise_intensity_mean_1h"),
-            G.trailing("__steps0", per(STEPS_MINUTES)).cast("double").alias("steps_30min"),
-        ]
-        g = g.withColumn("__steps0", F.coalesce(F.col("ev_steps"), F.lit(0.0)))
+        features |= {name: trailing("carbs", minutes) for name, minutes in CARB_WINDOWS.items()}
+        features |= {name: trailing("bolus", minutes) for name, minutes in BOLUS_WINDOWS.items()}
+        features |= {
+            "exercise_1h": trailing("exercise", EXERCISE_MINUTES),
+            "exercise_intensity_mean_1h": trailing("intensity", EXERCISE_MINUTES, F.avg),
+            "steps_30min": trailing(F.coalesce("steps", F.lit(0.0)), STEPS_MINUTES),
+        }
     if "basal" in parts:
-        temp = F.when(F.col("__temp"), F.lit(1.0)).otherwise(F.lit(0.0))
-        rate = G.carry_forward("ev_basal")
-        cols += [
-            rate.alias("basal_rate"),
-            temp.alias("temp_basal_active"),
-            F.when(F.col("__temp"), F.lit(0.0)).otherwise(rate).alias("basal_effective"),
-        ]
+        rate = F.last(F.coalesce("basal", "held_basal"), ignorenulls=True).over(so_far)
+        replaced = F.coalesce(F.sum("temps").over(so_far), F.lit(0)) > 0
+        features |= {
+            "basal_rate": rate,
+            "temp_basal_active": replaced.cast("double"),
+            "basal_effective": F.when(replaced, 0.0).otherwise(rate),
+        }
     if "sleep" in parts:
-        cols.append(F.when(F.col("__asleep"), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("is_sleep"))
-    g = g.select(*cols)
+        features["is_sleep"] = (F.coalesce(F.sum("sleeps").over(so_far), F.lit(0)) > 0).cast("int")
     if "labels" in parts:
-        g = g.withColumn("glucose_future", G.shifted("glucose", horizon_steps))
-        g = g.select(
-            "*",
-            timecols.minute_of_day("ts").alias("minute_of_day"),
-            timecols.time_sin("ts").alias("time_sin"),
-            timecols.time_cos("ts").alias("time_cos"),
-            labels.hypo_flag("glucose_future").alias("hypo_risk_30m"),
-            labels.hyper_flag("glucose_future").alias("hyper_risk_30m"),
-            labels.risk_class("glucose_future").alias("risk_class_30m"),
-        )
-    return g
+        features["glucose_future"] = F.lead("glucose", horizon_steps).over(order)
+    own = (F.floor(F.col("slot") / size) == F.col("segment")) & F.col("glucose").isNotNull()
+    kept = ["patient_id", "slot", "weight", "glucose", "is_interpolated"]
+    result = slots.select(*kept, own.alias("own"), *[c.alias(name) for name, c in features.items()]).where("own").drop("own")
+    if "labels" not in parts:
+        return result
+    return result.select(
+        "*",
+        timecols.minute_of_day("ts").alias("minute_of_day"),
+        timecols.time_sin("ts").alias("time_sin"),
+        timecols.time_cos("ts").alias("time_cos"),
+        labels.hypo_flag("glucose_future").alias("hypo_risk_30m"),
+        labels.hyper_flag("glucose_future").alias("hyper_risk_30m"),
+        labels.risk_class("glucose_future").alias("risk_class_30m"),
+    )
 
 
 def _grid(spark: SparkSession, data_dir: str, parts) -> DataFrame:
@@ -329,17 +293,9 @@ def device_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_device_grid(grid: DataFrame, path: str) -> None:
-    """Write the grid as a table keyed by patient and slot, clustered by patient.
-
-    Bucketing by patient would need a catalog; a hash repartition plus sort keeps
-    each patient's slots together and in order in its file.
-    """
-    (
-        grid.repartition("patient_id")
-        .sortWithinPartitions("patient_id", "ts")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    """Write the grid so that each file holds whole months of a patient's record, in order."""
+    by_month = grid.repartition("patient_id", F.trunc("ts", "month"))
+    by_month.sortWithinPartitions("patient_id", "ts").write.mode("overwrite").parquet(path)
 
 
 def grid_path(spark: SparkSession, data_dir: str) -> str:
@@ -366,36 +322,26 @@ def stored_device_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_grid_build(spark, data_dir) if stored is None else stored.select(*GRID_COLUMNS)
 
 
-def build_grid_coverage(grid: DataFrame) -> DataFrame:
-    """Per patient: first and last slot, slots, measured slots, interpolated share and longest gap."""
-    w = G.Window.partitionBy("patient_id").orderBy("ts")
-    run_id = F.sum(F.when(~F.col("is_interpolated"), 1).otherwise(0)).over(
-        w.rowsBetween(G.Window.unboundedPreceding, 0)
-    )
-    gaps = (
-        grid.withColumn("__run", run_id)
-        .where(F.col("is_interpolated"))
-        .groupBy("patient_id", "__run")
-        .agg(F.count(F.lit(1)).alias("__len"))
-        .groupBy("patient_id")
-        .agg(F.max("__len").alias("longest_gap"))
-    )
-    per = grid.groupBy("patient_id").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("slots"),
-        F.count_if(~F.col("is_interpolated")).alias("measured"),
-    )
-    return per.join(gaps, "patient_id", "left").select(
+def build_grid_coverage(parsed: DataFrame, step_minutes: int = GRID_STEP_MINUTES) -> DataFrame:
+    """Per patient: first and last slot, slots, measured slots, interpolated share and longest gap.
+
+    The measured slots tell all of it, so the gaps between them are never filled.
+    """
+    rows = written_once(_distinct_rows(parsed, step_minutes, set()), "device_rows")
+    measured = _measured(rows, _spans(rows, step_minutes), step_minutes)
+    gap = F.greatest(F.col("until") - F.col("slot"), F.col("slot") - F.col("since"))
+    found = measured.groupBy("patient_id", "lo", "hi").agg(F.count(F.lit(1)).alias("measured"), F.max(gap).alias("longest_gap"))
+    slots = F.col("hi") - F.col("lo") + 1
+    return found.select(
         "patient_id",
-        "first_ts",
-        "last_ts",
-        "slots",
+        G.slot_time("lo", step_minutes).alias("first_ts"),
+        G.slot_time("hi", step_minutes).alias("last_ts"),
+        slots.alias("slots"),
         "measured",
-        ((F.col("slots") - F.col("measured")) / F.col("slots")).alias("interpolated_share"),
-        F.coalesce(F.col("longest_gap"), F.lit(0)).cast("long").alias("longest_gap"),
+        ((slots - F.col("measured")) / slots).alias("interpolated_share"),
+        "longest_gap",
     )
 
 
 def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_grid_coverage(glucose_grid(spark, data_dir))
+    return build_grid_coverage(parse_device_events(read_device_events(spark, data_dir)))

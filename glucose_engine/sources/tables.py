@@ -7,11 +7,14 @@ prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucose_engine import schemas
+from glucose_engine.settings import workspace_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,6 +48,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def written_once(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as stored on shared storage, for plans that read it several times."""
+    spark = frame.sparkSession
+    path = f"{workspace_dir(spark)}/glucose_engine/stored/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared column types."""
     path = table_path(data_dir, name)

@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
-from glucose_engine.plans.grid import build_device_grid
+from glucose_engine.plans.grid import build_device_grid, build_grid_coverage
 from glucose_engine.sources.device import parse_device_events
-from tests.device_rows import dev, frame
+from tests.device_rows import FIELDS, dev, frame
 
 row = dev()
 
@@ -100,6 +100,35 @@ def test_patient_without_set_slot_yields_nothing(spark):
     assert grid_of(spark, rows) == []
 
 
+def test_a_record_gives_the_same_rows_in_one_segment_and_in_many(spark):
+    at = lambda hours: f"{6 + hours // 24:02d}-01-2025 {hours % 24:02d}"
+    rows, day = [], dev("")
+    def add(category, **fields):
+        times = {k: fields.pop(k) for k in list(fields) if k.startswith("ts")}
+        made = dict(zip(FIELDS, day(len(rows) + 1, 1, category, **fields)))
+        rows.append(tuple((made | times)[f] for f in FIELDS))
+    for hours in [0, 1, 2, 3, 4, 5, 7, 8, 30, 31, 32, 33, 36, 40, 41]:
+        add("glucose_level", ts=at(hours) + ":00:00", value=60 + hours * 5)
+        add("meal", ts=at(hours) + ":55:00", carbs=10 + hours)
+        add("basis_steps", ts=at(hours) + ":50:00", value=100 + hours)
+    add("basal", ts=at(1) + ":00:00", value=0.9)
+    add("basal", ts=at(32) + ":00:00", value=1.1)
+    add("temp_basal", ts_begin=at(3) + ":10:00", ts_end=at(29) + ":00:00", value=0)
+    add("sleep", ts_begin="05-01-2025 20:00:00", ts_end=at(13) + ":00:00")
+    add("sleep", ts_begin=at(39) + ":00:00", ts_end=at(90) + ":00:00")
+    whole = grid_of(spark, rows, segment_slots=100_000)
+    assert len(whole) == 41 * 12 + 1
+    assert grid_of(spark, rows, segment_slots=48) == whole
+    by_hour = {r["ts"].strftime("%d %H"): r for r in whole if r["ts"].minute == 0}
+    assert [by_hour[h]["is_sleep"] for h in ("06 00", "06 13", "06 14", "07 14", "07 15", "07 17")] == [1, 1, 0, 0, 1, 1]
+    assert [by_hour[h]["basal_effective"] for h in ("06 00", "06 03", "06 20", "07 05", "07 06", "07 08")] == [None, 0.9, 0.0, 0.0, 0.9, 1.1]
+
+
+def test_coverage_counts_the_filled_slots(spark):
+    coverage = build_grid_coverage(parse_device_events(frame(spark, base_glucose()))).collect()
+    assert [(r.slots, r.measured, r.longest_gap, r.interpolated_share) for r in coverage] == [(8, 3, 2, 5 / 8)]
+
+
 def test_sample_grid_counts(spark, sf001):
     from glucose_engine.plans import grid
 
