@@ -13,7 +13,7 @@ and shifted by the row count of the buckets that come before.  Only the small
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,20 @@ def latest_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def _rows_before(counts: DataFrame, keys: Sequence[str], bucket: str, order: Column) -> DataFrame:
+    """For each bucket, the rows in earlier buckets of its group."""
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(*keys, bucket, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
+
+
+def _rows_before_in_levels(counts: DataFrame, keys: Sequence[str], bucket: str, order: Column, coarse: Callable[[Column], Column]) -> DataFrame:
+    marked = counts.withColumn("__coarse", coarse(F.col(bucket)))
+    first = marked.groupBy(*keys, "__coarse").agg(F.sum("__cnt").alias("__cnt"), F.min(bucket).alias(bucket))
+    first = _rows_before(first, [*keys], bucket, order).select(*keys, coarse(F.col(bucket)).alias("__coarse"), F.col("__offset").alias("__earlier"))
+    within = _rows_before(marked, [*keys, "__coarse"], bucket, order)
+    return within.join(first, [*keys, "__coarse"]).select(*keys, bucket, (F.col("__earlier") + F.col("__offset")).alias("__offset"))
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,18 +48,20 @@ def number_rows(
     bucket: Column,
     bucket_descending: bool,
     out_col: str = "row_no",
+    coarse: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Number each group's rows 1.. in ``order`` (a total order within the group).
 
     ``bucket`` must be monotone in ``order``: every row of an earlier bucket comes
     before every row of a later one (descending buckets when ``bucket_descending``).
+    A group with very many buckets needs ``coarse``, which maps them to fewer ones in the same order;
+    their counts are then summed within each of these and over these.
     """
     b = "__bucket"
     with_b = df.withColumn(b, bucket)
     counts = with_b.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__cnt"))
     border = F.col(b).desc() if bucket_descending else F.col(b).asc()
-    before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, b, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
+    offsets = _rows_before(counts, keys, b, border) if coarse is None else _rows_before_in_levels(counts, keys, b, border, coarse)
     inner = Window.partitionBy(*keys, b).orderBy(*order)
     numbered = with_b.withColumn("__inner_rn", F.row_number().over(inner))
     return numbered.join(offsets, [*keys, b]).withColumn(

@@ -9,24 +9,29 @@ dataset or a whole class.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucose_engine.operators.numbering import number_rows
 
 
 def ordered_split(
-    df: DataFrame, order: Sequence[str], bucket: str, test_fraction: float = 0.2, group: str = "dataset"
+    df: DataFrame,
+    order: Sequence[str],
+    bucket: Column,
+    test_fraction: float = 0.2,
+    group: str = "dataset",
+    coarse: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Tag rows 'train' or 'test': per ``group``, the last ``ceil(test_fraction * n)`` rows in ``order`` are test.
 
-    ``bucket`` is the leading order column (whole patients in id order).  The
+    ``bucket`` and ``coarse`` cut the order into pieces as in :func:`number_rows`.  The
     fraction is applied in double precision, as the split has always done.
     """
     numbered = number_rows(
-        df, [group], [F.col(c).asc() for c in order], bucket=F.col(bucket), bucket_descending=False, out_col="__rn"
+        df, [group], [F.col(c).asc() for c in order], bucket=bucket, bucket_descending=False, out_col="__rn", coarse=coarse
     )
     totals = df.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
     n_test = F.ceil(F.col("__n") * F.lit(test_fraction))

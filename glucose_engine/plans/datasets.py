@@ -155,9 +155,9 @@ def build_ordered_split_tags(grid: DataFrame, seq_len: int = SEQ_LEN, test_fract
     tab = usable_rows(grid).select("patient_id", "ts")
     seq = tab.withColumn("__i", F.row_number().over(_by_slot())).where(F.col("__i") > seq_len).drop("__i")
     both = seq.withColumn("dataset", F.lit("sequences")).unionByName(tab.withColumn("dataset", F.lit("tabular")))
-    return ordered_split(both, ["patient_id", "ts"], bucket="patient_id", test_fraction=test_fraction).select(
-        "dataset", "patient_id", "ts", "split"
-    )
+    months = F.struct("patient_id", F.trunc("ts", "month").alias("month"))
+    tagged = ordered_split(both, ["patient_id", "ts"], months, test_fraction, coarse=lambda b: F.shiftright(b["patient_id"], 12))
+    return tagged.select("dataset", "patient_id", "ts", "split")
 
 
 def ordered_split_tags(spark: SparkSession, data_dir: str) -> DataFrame:

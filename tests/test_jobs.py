@@ -76,8 +76,10 @@ def test_the_snapshot_is_a_data_folder(spark, sf001, scratch):
 
 def test_splits_of_small_groups(spark):
     rows = spark.range(23).select(F.lit("a").alias("dataset"), (F.col("id") % 4).alias("p"), "id", (F.col("id") % 3).alias("label"))
-    ordered = [r.split for r in ordered_split(rows, ["p", "id"], "p").orderBy("p", "id").collect()]
+    ordered = [r.split for r in ordered_split(rows, ["p", "id"], F.col("p")).orderBy("p", "id").collect()]
     assert ordered == ["train"] * 18 + ["test"] * 5
+    in_levels = ordered_split(rows, ["p", "id"], F.struct("p", F.floor(F.col("id") / 8)), coarse=lambda b: F.shiftright(b["p"], 1))
+    assert [r.split for r in in_levels.orderBy("p", "id").collect()] == ordered
     drawn = stratified_split(rows, "label", ["id"])
     assert drawn.exceptAll(stratified_split(rows.repartition(5), "label", ["id"])).count() == 0
     tested = dict(drawn.where("split = 'test'").groupBy("label").count().collect())
