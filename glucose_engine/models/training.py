@@ -271,6 +271,11 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[F.col(c).cast("double").alias(c) for c in CANONICAL_FEATURES], F.col(RISK_LABEL).cast("int"))
 
 
+def fit_risk_canonical(rows: DataFrame):
+    """The scoring classifier, learned from rows of the 13-feature set."""
+    return _fit_classifier(rows, CANONICAL_FEATURES, RISK_LABEL, 4, 0.9)
+
+
 def train_risk_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the scoring classifier on the exported 13-feature set; return the per-class report.
 
@@ -283,7 +288,7 @@ def train_risk_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = _materialize(
         stratified_split(csv, RISK_LABEL, CANONICAL_FEATURES), job_dir(spark, data_dir, "work", "risk_canonical_tagged")
     )
-    model = _fit_classifier(tagged.where(F.col("split") == "train"), CANONICAL_FEATURES, RISK_LABEL, 4, 0.9)
+    model = fit_risk_canonical(tagged.where(F.col("split") == "train"))
     folder = store.model_dir(store.models_root(spark, data_dir), store.RISK_CANONICAL)
     model.write().overwrite().save(f"{folder}/model")
     store.write_manifest(spark, folder, {"features": CANONICAL_FEATURES, "label": RISK_LABEL, "classes": CLASSES})

@@ -1,11 +1,11 @@
-"""What a sensor record shows: episodes of low and high glucose, the typical day, gaps in the grid, and drift between data sources."""
+"""What a sensor record shows: episodes of low and high glucose, the typical day, gaps in the grid, responses to meals, and drift between data sources."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glucose_engine.functions.timecols import epoch_micros
+from glucose_engine.functions.timecols import epoch_micros, from_epoch_micros
 from glucose_engine.operators.runs import runs, with_neighbours
 from glucose_engine.plans.datasets import CANONICAL_FEATURES, build_risk_training_export
 from glucose_engine.plans.grid import glucose_grid, stored_device_grid
@@ -167,3 +167,51 @@ def build_feature_drift(train: DataFrame, serve: DataFrame) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk model's features as trained on device data against the rows that it scores from the diary."""
     return build_feature_drift(build_risk_training_export(stored_device_grid(spark, data_dir)), serving_windows(spark, data_dir).where("step = 11"))
+
+
+# ---------------------------------------------------------------- responses to meals
+
+
+def build_meal_responses(parsed: DataFrame, before_minutes: int = 15, response_minutes: int = 180) -> DataFrame:
+    """One row per meal with carbohydrate: glucose before it, its peak afterwards, and how long that took.
+
+    A reading answers to the latest meal before it, up to ``response_minutes`` later.  Meals and readings are
+    matched by patient and day; those late in the day are also seen from the next one, so no task holds a whole
+    record.  At a repeated time the latest upload counts.  What lacks a reading is null.
+    """
+    minute, day = 60_000_000, 1440 * 60_000_000
+    reach = max(before_minutes, response_minutes) * minute
+    if reach > day:
+        raise ValueError("a response may last a day at most")
+    meal = F.col("category") == "meal"
+    time = F.when(meal, F.col("event_time")).when(F.col("category") == "glucose_level", F.col("ts"))
+    rows = parsed.withColumn("at", epoch_micros(time)).where("at is not null").groupBy("patient_id", "category", "at").agg(
+        F.max_by("carbs", "event_id").alias("carbs"), F.max_by("value", "event_id").alias("value")
+    )
+    rows = rows.select(
+        "patient_id", "at", F.when(meal & (F.col("carbs") > 0), F.col("carbs")).alias("carbs"), F.when(~meal, F.col("value")).alias("value")
+    ).where("carbs is not null or value is not null")
+    own = F.floor(F.col("at") / day)
+    days = F.array_compact(F.array(own, F.when(F.pmod("at", F.lit(day)) >= day - reach, own + 1)))
+    seen = rows.select("*", own.alias("own"), F.explode(days).alias("day"))
+    order = Window.partitionBy("patient_id", "day").orderBy("at")
+    eaten, read = F.when(F.col("carbs").isNotNull(), F.col("at")), F.when(F.col("value").isNotNull(), F.col("at"))
+    matched = seen.select(
+        "*",
+        F.max(eaten).over(order.rangeBetween(-response_minutes * minute, -1)).alias("cause"),
+        F.max_by("value", read).over(order.rangeBetween(-before_minutes * minute, 0)).alias("level"),
+    ).where("day = own and (carbs is not null or cause is not null)")
+    is_meal = F.col("carbs").isNotNull()
+    responses = matched.groupBy("patient_id", F.when(is_meal, F.col("at")).otherwise(F.col("cause")).alias("meal")).agg(
+        F.max("carbs").alias("carbs"),
+        F.max(F.when(is_meal, F.col("level"))).alias("before"),
+        F.max(F.when(~is_meal, F.struct("value", (-F.col("at")).alias("sooner")))).alias("peak"),
+    )
+    return responses.select(
+        "patient_id", from_epoch_micros(F.col("meal")).alias("ts"), "carbs", "before", F.col("peak.value").alias("peak"),
+        ((-F.col("peak.sooner") - F.col("meal")) / minute).alias("minutes_to_peak"), (F.col("peak.value") - F.col("before")).alias("rise"),
+    )
+
+
+def meal_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_meal_responses(parse_device_events(read_device_events(spark, data_dir)))

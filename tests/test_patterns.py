@@ -5,7 +5,9 @@ import math
 import random
 
 from glucose_engine.plans import grid, patterns
+from glucose_engine.sources.device import parse_device_events
 
+from .device_rows import dev, frame
 from .oracle import assert_same
 
 DAY = dt.datetime(2025, 1, 6)
@@ -84,3 +86,17 @@ def test_drift_between_equal_and_separate_sides(spark):
         assert all(math.isclose(r.ks, ks, abs_tol=1e-12) and (r.n_train, r.n_serve) == (len(train), len(serve)) for r in found)
     one = patterns.build_feature_drift(side([1, 3]), side([])).first()
     assert (one.mean_train, one.sd_train, one.n_serve, one.mean_serve, one.ks) == (2.0, 1.0, 0, None, None)
+
+
+def test_meal_responses_of_a_worked_case(spark):
+    row = dev()
+    rows = [row(i, 1, "glucose_level", ts=t, value=v) for i, (t, v) in enumerate([("11:50", 110), ("12:40", 180), ("12:55", 180), ("13:05", 200), ("16:01", 400)])]
+    rows += [row(10, 1, "meal", ts="12:00", carbs=1), row(11, 1, "meal", ts="12:00", carbs=30), row(12, 1, "meal", ts="13:00", carbs=20)]
+    rows += [row(13, 1, "meal", ts="12:30", carbs=0), row(14, 2, "meal", ts="12:00", carbs=5)]
+    # a late meal whose response lies in the next day
+    rows += [row(15, 1, "meal", ts="23:50", carbs=40), dev("07-01-2025")(16, 1, "glucose_level", ts="00:10", value=150)]
+    found = {(r.patient_id, r.ts.strftime("%H:%M")): tuple(r)[2:] for r in patterns.build_meal_responses(parse_device_events(frame(spark, rows))).collect()}
+    assert found == {
+        (1, "12:00"): (30.0, 110.0, 180.0, 40.0, 70.0), (1, "13:00"): (20.0, 180.0, 200.0, 5.0, 20.0),
+        (2, "12:00"): (5.0, None, None, None, None), (1, "23:50"): (40.0, None, 150.0, 20.0, None),
+    }
