@@ -34,7 +34,7 @@ from glucose_engine.plans.datasets import (
     tagged_sequences,
 )
 from glucose_engine.plans.grid import stored_device_grid
-from glucose_engine.settings import LOW_MG_DL, job_dir
+from glucose_engine.settings import LOW_MG_DL, SEQ_LEN, job_dir
 
 CLASSES = [0, 1, 2]
 # Rows weigh by the inverse share of their class to this power: 0 ignores rare classes, 1 makes all classes equal.
@@ -60,6 +60,28 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- forecaster
 
 
+def fit_forecaster(train: DataFrame, features: list[str], reg_param: float = 1e-4) -> tuple[LinearRegressionModel, dict]:
+    """A linear model of ``target`` over the windows ``seq``, and the manifest with its scaling.  Fails without rows."""
+    stats = build_sequence_feature_stats(train).orderBy("position").collect()
+    if not stats or stats[0]["n"] == 0:
+        raise ValueError("no training sequences")
+    manifest = {"features": features, "seq_len": SEQ_LEN, "means": [r["mean"] for r in stats], "scales": [r["scale"] for r in stats]}
+    learner = LinearRegression(featuresCol="features", labelCol="target", solver="normal", regParam=reg_param, elasticNetParam=0.0)
+    scaled = scaled_window(F.col("seq"), manifest["means"], manifest["scales"])
+    return learner.fit(train.select("target", array_to_vector(scaled).alias("features"))), manifest
+
+
+def predict_windows(model: LinearRegressionModel, manifest: dict, windows: DataFrame, seq_col: str = "seq") -> DataFrame:
+    """Adds ``prediction`` for the windows in ``seq_col``."""
+    scaled = scaled_window(F.col(seq_col), manifest["means"], manifest["scales"])
+    return model.transform(windows.withColumn("features", array_to_vector(scaled))).drop("features")
+
+
+def save_forecaster(spark: SparkSession, folder: str, model: LinearRegressionModel, manifest: dict) -> None:
+    model.write().overwrite().save(f"{folder}/model")
+    store.write_manifest(spark, folder, manifest)
+
+
 def train_forecaster(spark: SparkSession, data_dir: str, reg_param: float = 1e-4) -> DataFrame:
     """Fit on the ordered-split training sequences, report hold-out MAE, save model and scaler.
 
@@ -70,35 +92,12 @@ def train_forecaster(spark: SparkSession, data_dir: str, reg_param: float = 1e-4
     if seqs.limit(1).count() == 0:
         raise ValueError("no forecaster sequences")
     train = seqs.where(F.col("split") == "train")
-    stats = build_sequence_feature_stats(train).orderBy("position").collect()
-    if not stats or stats[0]["n"] == 0:
-        raise ValueError("no training sequences")
-    means = [r["mean"] for r in stats]
-    scales = [r["scale"] for r in stats]
-    data = seqs.select(
-        "patient_id", "ts", "split", "target", array_to_vector(scaled_window(F.col("seq"), means, scales)).alias("features")
-    )
-    model = LinearRegression(
-        featuresCol="features", labelCol="target", solver="normal", regParam=reg_param, elasticNetParam=0.0
-    ).fit(data.where(F.col("split") == "train"))
-    test = model.transform(data.where(F.col("split") == "test"))
+    model, manifest = fit_forecaster(train, SEQ_FEATURES, reg_param)
+    test = predict_windows(model, manifest, seqs.where(F.col("split") == "test"))
     row = test.agg(F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("mae")).first()
     n_train = train.count()
     folder = store.model_dir(store.models_root(spark, data_dir), store.FORECASTER)
-    model.write().overwrite().save(f"{folder}/model")
-    store.write_manifest(
-        spark,
-        folder,
-        {
-            "features": SEQ_FEATURES,
-            "seq_len": 12,
-            "means": means,
-            "scales": scales,
-            "mae": row["mae"],
-            "n_train": n_train,
-            "n_test": row["n_test"],
-        },
-    )
+    save_forecaster(spark, folder, model, manifest | {"mae": row["mae"], "n_train": n_train, "n_test": row["n_test"]})
     return spark.createDataFrame(
         [(int(n_train), int(row["n_test"]), float(row["mae"]) if row["mae"] is not None else None)],
         "n_train bigint, n_test bigint, mae double",
