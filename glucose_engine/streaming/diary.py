@@ -8,15 +8,19 @@ entry id), so the appended logs equal the batch ingest whatever the batching.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucose_engine.models.training import ensure_models
+from glucose_engine.operators.numbering import latest_n
 from glucose_engine.plans import ingest
+from glucose_engine.plans.reports import newest_first
 from glucose_engine.plans.scoring import build_cohort_predictions
 from glucose_engine.plans.serving import build_serving_windows
-from glucose_engine.settings import job_dir
-from glucose_engine.sources.tables import read_table
+from glucose_engine.settings import SEQ_LEN, job_dir
+from glucose_engine.sources.tables import read_if_present, read_table
 from glucose_engine.streaming.common import latest_version, read_batches, run_available, stream_table
 
 DECIDERS = {
@@ -26,6 +30,15 @@ DECIDERS = {
     "sleep_log": ("sleep", ingest.build_ingest_sleep),
 }
 
+# What scoring windows are made of, and how far back of a reading they look at most.
+WINDOW_COLUMNS = {
+    "readings": ["user_id", "reading_id", "ts", "glucose"],
+    "meals": ["user_id", "ts", "carbs"],
+    "exercise_log": ["user_id", "ts", "minutes", "intensity", "steps"],
+    "sleep_log": ["user_id", "start_ts", "end_ts"],
+}
+LOOKBACK_HOURS = 6
+
 
 def _log_tops(spark: SparkSession, data_dir: str) -> dict[str, int]:
     """Largest id of each base log: fixed for the life of the stream, so ids never depend on batching."""
@@ -49,7 +62,8 @@ def decide_batch(batch: DataFrame, users: DataFrame, tops: dict[str, int]) -> di
 
 def _ingest_sink(out_dir: str, users: DataFrame, tops: dict[str, int], score=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = decide_batch(batch, users, tops)
+        # Kept for the writes below, which would decide the batch again each time.
+        decided = {log: df.persist() for log, df in decide_batch(batch, users, tops).items()}
         results = None
         for log, df in decided.items():
             id_col = ingest.LOG_IDS[log]
@@ -63,6 +77,8 @@ def _ingest_sink(out_dir: str, users: DataFrame, tops: dict[str, int], score=Non
         results.write.mode("overwrite").parquet(f"{out_dir}/entries/batch_id={batch_id}")
         if score is not None:
             score(decided, batch_id)
+        for df in decided.values():
+            df.unpersist()
 
     return handle
 
@@ -109,6 +125,40 @@ def logs_with_appends(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     return logs
 
 
+def recent_rows(rows: DataFrame) -> DataFrame:
+    """The rows that scoring windows can still need, of rows of all logs with their ``log``.
+
+    These are each user's newest readings, as many as a window has, and what lasted until the lookback of the oldest
+    of them.  Later entries only move a window forward, so a row that is left out here is never missed.
+    """
+    newest = latest_n(rows.where("log = 'readings'"), ["user_id"], newest_first(), SEQ_LEN).drop("rank")
+    since = newest.groupBy("user_id").agg(F.when(F.count(F.lit(1)) == SEQ_LEN, F.min("ts")).alias("since"))
+    until = F.coalesce("end_ts", F.timestamp_add("HOUR", F.lit(LOOKBACK_HOURS), F.col("ts")))
+    others = rows.where("log <> 'readings'").join(since, "user_id", "left").where(F.col("since").isNull() | (until >= F.col("since")))
+    return newest.unionByName(others.select(*newest.columns))
+
+
+def _in_one_table(logs: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.select(F.lit(log).alias("log"), *WINDOW_COLUMNS[log]) for log, df in logs.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def update_recent(spark: SparkSession, data_dir: str, out_dir: str, decided: dict[str, DataFrame], batch_id: int) -> dict[str, DataFrame]:
+    """The recent rows of every log after this batch, made from those after the one before and the batch's own entries.
+
+    Two folders take turns, so a batch that is repeated finds what it started from.  Only a first batch reads the logs.
+    """
+    before = read_if_present(spark, f"{out_dir}/recent_{(batch_id - 1) % 2}") if batch_id else None
+    if before is None:
+        rows = _in_one_table(logs_with_appends(spark, data_dir, out_dir))
+    else:
+        rows = before.unionByName(_in_one_table({log: df.where(~F.col("rejected")) for log, df in decided.items()}))
+    path = f"{out_dir}/recent_{batch_id % 2}"
+    recent_rows(rows).write.mode("overwrite").parquet(path)
+    recent = spark.read.schema(rows.schema).parquet(path)
+    return {log: recent.where(F.col("log") == log).select(*columns) for log, columns in WINDOW_COLUMNS.items()}
+
+
 def stream_score_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore each user with an accepted entry after every batch; the latest score per user at the end."""
     base = job_dir(spark, data_dir, "streams", "score_on_arrival")
@@ -123,7 +173,7 @@ def stream_score_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
             part = df.where(~F.col("rejected")).select("user_id", "entry_id")
             touched = part if touched is None else touched.unionByName(part)
         touched = touched.groupBy("user_id").agg(F.max("entry_id").alias("batch_last_entry"))
-        logs = logs_with_appends(spark, data_dir, out_dir)
+        logs = update_recent(spark, data_dir, out_dir, decided, batch_id)
         readings = logs["readings"].join(touched.select("user_id"), "user_id", "left_semi")
         windows = build_serving_windows(readings, logs["meals"], logs["exercise_log"], logs["sleep_log"])
         preds = build_cohort_predictions(spark, root, windows)

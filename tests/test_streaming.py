@@ -1,10 +1,13 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from glucose_engine.plans import ingest, reports
+from glucose_engine.models import store, training
+from glucose_engine.plans import ingest, reports, scoring, serving
+from glucose_engine.settings import job_dir
 from glucose_engine.sources.tables import read_table
 from glucose_engine.streaming import diary
 from glucose_engine.streaming import reports as streams
@@ -60,9 +63,41 @@ def test_streamed_posts_are_decided_as_in_a_batch(spark, sf001):
         assert own.exceptAll(batch).isEmpty() and batch.exceptAll(own).isEmpty()
 
 
-def test_activity_stream_equals_batch_without_late_rows(spark, sf001):
-    import datetime as dt
+def test_scores_on_arrival_are_those_of_the_final_logs(spark, sf001, scratch):
+    for name in ("app_users", "readings", "meals", "exercise_log", "sleep_log", "device_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    entries = read_table(spark, sf001, "diary_entries")
+    middle = entries.agg(F.expr("percentile_approx(entry_id, 0.5)")).first()[0]
+    training.train_forecaster(spark, scratch)
+    for part in (F.col("entry_id") <= middle, F.col("entry_id") > middle):  # the second run goes on from the first one's recent rows
+        entries.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/diary_entries.parquet")
+        scores = diary.stream_score_on_arrival(spark, scratch)
+    logs = diary.logs_with_appends(spark, scratch, job_dir(spark, scratch, "streams", "score_on_arrival", "out"))
+    windows = serving.build_serving_windows(*[logs[name] for name in ("readings", "meals", "exercise_log", "sleep_log")])
+    want = scoring.build_cohort_predictions(spark, store.models_root(spark, scratch), windows)
+    both = scores.select("user_id", F.col("prediction").alias("streamed"), F.col("risk_score").alias("risk")).join(want, "user_id")
+    assert both.count() == scores.count() > 0
+    assert both.where("abs(streamed - prediction) > 1e-9 or abs(risk - risk_score) > 1e-9").isEmpty()
+
+
+def test_recent_rows_are_all_that_windows_need(spark):
+    noon = dt.datetime(2025, 3, 1, 12)
+    at = lambda hours: noon + dt.timedelta(hours=hours)
+    rows = [("readings", user, i, at(i), None, None) for user, n in ((1, 15), (2, 11)) for i in range(n)]
+    # user 1's window begins at hour 3; user 2 has no full window yet, so everything stays
+    for user in (1, 2):
+        rows += [("meals", user, None, at(h), None, None) for h in (-4, -3, 2, 9000)]
+        rows += [("sleep_log", user, None, None, at(-9), at(end)) for end in (2, 3)]
+    frame = spark.createDataFrame(rows, "log string, user_id long, reading_id long, ts timestamp_ntz, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    kept = diary.recent_rows(frame)
+    assert sorted(r.reading_id for r in kept.where("user_id = 1 and log = 'readings'").collect()) == list(range(3, 15))
+    assert {(r.log, r.ts or r.end_ts) for r in kept.where("user_id = 1 and log <> 'readings'").collect()} == {
+        ("meals", at(-3)), ("meals", at(2)), ("meals", at(9000)), ("sleep_log", at(3)),
+    }
+    assert kept.where("user_id = 2").count() == 11 + 6
 
+
+def test_activity_stream_equals_batch_without_late_rows(spark, sf001):
     as_of = dt.datetime(2025, 3, 25)
     work = tempfile.mkdtemp(prefix="ge-stream-act-")
     streams.run_activity_stream(spark, sf001, f"{work}/out", f"{work}/ckpt", as_of, "3650 days")
