@@ -113,7 +113,8 @@ def near_words(words: DataFrame) -> DataFrame:
                     distance = square[low:high, None] + square[None, left:right] - 2 * counts[low:high] @ counts[left:right].T
                     a, b = np.divmod(np.flatnonzero(distance <= 2), right - left)
                     a, b = a + low, b + left
-                    fits = (a < b) & (bucket[a] == bucket[b]) & (alone[a] | (block[a] != block[b]))
+                    # The strip reaches as far as the tile's last word does, which is too far for shorter ones.
+                    fits = (a < b) & (b < reach[a]) & (bucket[a] == bucket[b]) & (alone[a] | (block[a] != block[b]))
                     pairs.append(np.stack([a[fits], b[fits]]))
             a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
             right = one_edit(data, begin, a, b)

@@ -47,3 +47,10 @@ def test_variants_equal_brute_force(spark, monkeypatch):
         got = [tuple(r) for r in spelling.spelling_variants(documents).collect()]
         assert len(got) == len(set(got)) and set(got) == expected(rows)
     assert spelling.spelling_variants(documents.limit(0)).count() == 0
+
+
+def test_words_two_letters_apart_are_not_near(spark):
+    rows = ["menteux mentceux mentcheux ingtion ingwhtion"] * 2 + ["menteux ingtion"] * 30
+    got = {tuple(r) for r in spelling.spelling_variants(spark.createDataFrame([(t,) for t in rows], "text string")).collect()}
+    assert got == expected(rows)
+    assert ("ingwhtion", None, "ingwhtion", 2, 0, None) in got
