@@ -9,6 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from glucose_engine.functions.timecols import ntz
+from glucose_engine.operators.numbering import number_rows
 from glucose_engine.plans import datasets, ingest, reports
 
 
@@ -48,3 +49,10 @@ def test_a_second_ingest_appends_nothing_and_keeps_rejects(spark, sf001, scratch
         ingest.write_ingest(spark, decided, sf001, "readings", scratch)
         accepted, rejected = (spark.read.parquet(f"{scratch}/readings{x}").count() for x in ("", "_rejected"))
         assert accepted + rejected == decided.count()
+
+
+def test_numbering_never_broadcasts_the_rows(spark):
+    rows = spark.range(40).select((F.col("id") % 3).alias("user"), "id", F.array_repeat(F.lit(1.0), 100).alias("values"))
+    numbered = number_rows(rows, ["user"], [F.col("id")], F.shiftright("id", 3), False, "number", total_col="n")
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.number, r.n) for r in numbered.collect()} == {(i, i // 3 + 1, 14 if i % 3 == 0 else 13) for i in range(40)}
