@@ -4,7 +4,10 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from glucose_engine.models import forecasters, store, training
@@ -76,3 +79,18 @@ def test_personal_weights_are_those_of_a_ridge_regression(spark):
 def test_personal_forecasters_need_rows_to_learn_from(spark, scratch):
     with pytest.raises(ValueError, match="no training sequences"):
         forecasters.train_personal_forecasters(windows(spark, {1: (1, 7)}), scratch)
+
+
+def test_summed_windows_teach_what_all_rows_teach(spark):
+    made = np.random.default_rng(3).normal(120, 30, (300, 12, 13))
+    made[:, :, 4] = 0.0  # a feature that never changes
+    rows = [(w.tolist(), float(w[11, 0] + w[3, 7] / 9 + w[5, 2] % 7)) for w in made]
+    train = spark.createDataFrame(rows, "seq array<array<double>>, target double").repartition(5)
+    model, manifest = training.fit_forecaster(train, SEQ_FEATURES)
+    features = array_to_vector(training.scaled_window(F.col("seq"), manifest["means"], manifest["scales"])).alias("features")
+    whole = LinearRegression(labelCol="target", solver="normal", regParam=1e-4).fit(train.select("target", features))
+    assert np.allclose(model.coefficients.toArray(), whole.coefficients.toArray(), atol=1e-6)
+    assert abs(model.intercept - whole.intercept) < 1e-6
+    mean, covariance = training.window_moments(train, manifest["means"], manifest["scales"])
+    few = training.rows_with_moments(mean, covariance)
+    assert np.allclose(few.mean(axis=0), mean) and np.allclose(np.cov(few.T, bias=True), covariance)
