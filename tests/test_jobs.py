@@ -95,6 +95,10 @@ def test_sequences_hold_the_slots_before_each_row(spark):
     found = datasets.tagged_sequences(grid).orderBy("ts").collect()
     assert [[step[0] for step in r.seq] for r in found] == [[100.0 + i + j for j in range(12)] for i in range(3)]
     assert [(r.target, r.split) for r in found] == [(118.0, "train"), (119.0, "train"), (120.0, "test")]
+    numbered = datasets.sequences_from_end(grid)
+    assert [(r.target, r.from_end, r.n) for r in numbered.orderBy("ts").collect()] == [(118.0, 3, 3), (119.0, 2, 3), (120.0, 1, 3)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[: plan.index("collect_list")]
 
 
 def test_the_risk_model_finds_every_class(spark, sf01):
