@@ -42,6 +42,16 @@ def test_windows_are_those_of_their_time(spark, sf001, monkeypatch):
         assert [list(r[4:]) for r in now] == every[order[upto - 1]]
 
 
+def test_windows_never_move(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in LOGS]
+    later = backtest.later_readings(tables[0])
+    found = backtest.reading_windows(*tables, outcomes=later)
+    joined = backtest.reading_windows(*tables).join(later, "reading_id")
+    assert found.count() > 0 and found.exceptAll(joined).isEmpty() and joined.exceptAll(found).isEmpty()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("collect_list")] and "Join" not in plan[: plan.index("collect_list")]
+
+
 def test_the_last_forecast_is_the_one_shown_today(spark, sf001):
     rows = backtest.serving_backtest(spark, sf001)
     today = scoring.cohort_predictions(spark, sf001).select("user_id", F.col("prediction").alias("now"))
