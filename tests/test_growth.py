@@ -9,6 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from glucose_engine.functions.timecols import ntz
+from glucose_engine.models import training
 from glucose_engine.operators.numbering import number_rows
 from glucose_engine.plans import datasets, ingest, reports
 
@@ -56,3 +57,17 @@ def test_numbering_never_broadcasts_the_rows(spark):
     numbered = number_rows(rows, ["user"], [F.col("id")], F.shiftright("id", 3), False, "number", total_col="n")
     assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
     assert {(r.id, r.number, r.n) for r in numbered.collect()} == {(i, i // 3 + 1, 14 if i % 3 == 0 else 13) for i in range(40)}
+
+
+def test_many_rows_are_learned_from_as_counts_of_alike_ones(spark):
+    level = 40 + F.pmod(F.xxhash64("id"), F.lit(260_000)) / 1000
+    features = {name: F.lit(0.0) for name in datasets.CANONICAL_FEATURES} | {"glucose": level, "steps": F.when(F.col("id") % 100 == 0, 500.0).otherwise(0.0)}
+    rows = spark.range(20_000).select(*[c.alias(name) for name, c in features.items()], F.when(level < 70, 0).when(level <= 180, 1).otherwise(2).alias("risk_label"))
+    alike = training.alike_rows(rows, datasets.CANONICAL_FEATURES, "risk_label", 20_000).collect()
+    assert sum(r.n for r in alike) == 20_000 and len(alike) <= 2 * (training.QUANTILES + training.QUANTILES_BESIDE_0 + 2)
+    assert {(r.steps, r.bolus) for r in alike} == {(0.0, 0.0), (500.0, 0.0)} and sum(r.n for r in alike if r.steps) == 200
+    right = []
+    for most in (10_000, 20_000):
+        scored = training.probabilities(training.fit_risk_canonical(rows, single_rows=most), rows, datasets.CANONICAL_FEATURES)
+        right.append(scored.where("predicted = risk_label").count() / 20_000)
+    assert right[0] > right[1] - 0.03, right
