@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from glucose_engine.functions.timecols import ntz
 from glucose_engine.models import training
 from glucose_engine.operators.numbering import number_rows
-from glucose_engine.plans import datasets, ingest, reports
+from glucose_engine.plans import datasets, grid, ingest, reports
+from glucose_engine.sources.device import parse_device_events, read_device_events
 
 
 def test_a_grown_export_changes_the_datasets(spark, sf001, scratch):
@@ -71,3 +72,14 @@ def test_many_rows_are_learned_from_as_counts_of_alike_ones(spark):
         scored = training.probabilities(training.fit_risk_canonical(rows, single_rows=most), rows, datasets.CANONICAL_FEATURES)
         right.append(scored.where("predicted = risk_label").count() / 20_000)
     assert right[0] > right[1] - 0.03, right
+
+
+def test_no_task_reads_a_large_part_of_the_export(spark, sf001, scratch, monkeypatch):
+    path = f"{scratch}/device_events.parquet"
+    spark.read.parquet(f"{sf001}/device_events.parquet").coalesce(1).write.parquet(path)
+    parsed, setting = parse_device_events(read_device_events(spark, scratch)), "spark.sql.files.maxPartitionBytes"
+    monkeypatch.setattr(grid, "EXPORT_PIECE", 10_000)
+    pieces, before = [], spark.conf.get(setting)
+    monkeypatch.setattr(grid, "written_once", lambda rows, name: pieces.append(parsed.select("event_id").rdd.getNumPartitions()) or rows)
+    slots = grid.build_device_grid(parsed, parts=set()).count()
+    assert slots > 0 and pieces[0] > 1 and spark.conf.get(setting) == before
