@@ -83,3 +83,12 @@ def test_no_task_reads_a_large_part_of_the_export(spark, sf001, scratch, monkeyp
     monkeypatch.setattr(grid, "written_once", lambda rows, name: pieces.append(parsed.select("event_id").rdd.getNumPartitions()) or rows)
     slots = grid.build_device_grid(parsed, parts=set()).count()
     assert slots > 0 and pieces[0] > 1 and spark.conf.get(setting) == before
+
+
+def test_grid_tasks_share_slots_by_their_number(spark, sf001, monkeypatch):
+    parsed = parse_device_events(read_device_events(spark, sf001))
+    expected = grid.build_device_grid(parsed)
+    monkeypatch.setattr(grid, "TASK_SLOTS", 1_000)
+    found = grid.build_device_grid(parsed)
+    assert found.rdd.getNumPartitions() >= found.count() / 1_000 > spark.sparkContext.defaultParallelism
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
